@@ -8,6 +8,11 @@ every channel. Labels and predictions are always matched by ``series_id``.
 
 from __future__ import annotations
 
+import math
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,8 @@ from scoutkit.functions import geometry
 from scoutkit.functions.labels import normalise_label
 from scoutkit.functions.numeric import col
 from scoutkit.operators.aggregate import column_cardinality, crosstab, summarise_all
+from scoutkit.operators.power import apply_yeo_johnson, fit_yeo_johnson, log_likelihood, yeo_johnson
+from scoutkit.operators.resampling import repeated_stratified_kfold
 from scoutkit.session import fresh_dir
 from scoutkit.sources.readers import (read_sensor_readings, read_series_requests, read_series_surfaces,
                                       read_text_table, write_text_table)
@@ -189,3 +196,133 @@ def write_surface_submission(spark: SparkSession, predictions: DataFrame, out_di
     out_dir = out_dir or fresh_dir(spark, "surface_submission")
     write_text_table(predictions.select("series_id", "surface"), out_dir, single_file=True, sort_by=["series_id"])
     return read_text_table(spark, out_dir, predictions.select("series_id", "surface").schema)
+
+
+# ---------------------------------------------------------------- power transform and forest
+
+def surface_yeo_johnson_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yeo-Johnson lambda per non-constant summary feature, fitted on labelled series."""
+    train, feats = kept_features(spark, data_dir)
+    return fit_yeo_johnson(train, feats)
+
+
+def repeated_stratified_kfold_job(spark: SparkSession, data_dir: str, folds: int = 10, repeats: int = 3,
+                                  seed: int = 0) -> DataFrame:
+    """Three repeats of ten stratified folds over the labelled series."""
+    labels = normalised_labels(read_series_surfaces(spark, data_dir))
+    out = repeated_stratified_kfold(labels, "surface", folds, repeats, seed, group="series_id")
+    return out.select("repeat", "series_id", "surface", "fold")
+
+
+def fold_lambdas(rows: DataFrame, features: list[str], grid_step: float = 0.1, lo: float = -5.0,
+                 hi: float = 5.0) -> dict[tuple[int, int], dict[str, float]]:
+    """Yeo-Johnson lambdas fitted on the training part of every (repeat, fold).
+
+    Likelihood sums are additive, so one grouped pass computes them per held-out
+    fold and each training part is the repeat's total minus its fold. The grid
+    is evaluated at ``grid_step`` spacing.
+    """
+    count = int(round((hi - lo) / grid_step))
+    grid = F.array(*[F.lit(lo + i * grid_step) for i in range(count + 1)])
+    long = rows.select("repeat", "fold", *[col(c).cast("double").alias(c) for c in features]) \
+               .unpivot(["repeat", "fold"], features, "variable", "x").filter(F.col("x").isNotNull())
+    cand = long.select("repeat", "fold", "variable", "x", F.explode(grid).alias("lam"))
+    psi = yeo_johnson(F.col("x"), F.col("lam"))
+    psi = F.when(F.isnan(psi) | (F.abs(psi) == float("inf")), F.lit(None)).otherwise(psi)
+    per_fold = cand.groupBy("repeat", "fold", "variable", "lam").agg(
+        F.count(F.lit(1)).alias("n"), F.count(psi).alias("n_ok"), F.sum(psi).alias("s1"),
+        F.sum(psi * psi).alias("s2"), F.sum(F.signum(F.col("x")) * F.log1p(F.abs(F.col("x")))).alias("sl"))
+    totals = per_fold.groupBy("repeat", "variable", "lam").agg(
+        *[F.sum(c).alias(f"t_{c}") for c in ["n", "n_ok", "s1", "s2", "sl"]])
+    tr = per_fold.join(totals, ["repeat", "variable", "lam"]).select(
+        "repeat", "fold", "variable", "lam",
+        *[(F.col(f"t_{c}") - F.col(c)).alias(c) for c in ["n", "n_ok", "s1", "s2", "sl"]])
+    var = (F.col("s2") - F.col("s1") * F.col("s1") / F.col("n")) / F.col("n")
+    llf = log_likelihood(F.col("n").cast("double"), F.when(var > 0, var), F.col("sl"), F.col("lam"))
+    best = (tr.filter(F.col("n_ok") == F.col("n")).withColumn("llf", llf)
+              .groupBy("repeat", "fold", "variable").agg(F.max_by("lam", "llf").alias("lam")))
+    out: dict[tuple[int, int], dict[str, float]] = {}
+    for r in best.collect():
+        if r["lam"] is not None:
+            out.setdefault((r["repeat"], r["fold"]), {})[r["variable"]] = float(r["lam"])
+    return out
+
+
+def _forest(trees: int, mtry: int, seed: int, depth: int) -> RandomForestClassifier:
+    return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees,
+                                  featureSubsetStrategy=str(mtry), maxDepth=depth, minInstancesPerNode=1,
+                                  maxBins=32, seed=seed)
+
+
+def _labelled_features(df: DataFrame, features: list[str], classes: list[str]) -> DataFrame:
+    label = (F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("surface")) - 1).cast("double")
+    assembled = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep").transform(
+        df.select("*", label.alias("label")))
+    return assembled
+
+
+def forest_grid(spark: SparkSession, data_dir: str, trees: int = 1000, folds: int = 10, repeats: int = 3,
+                seed: int = 0, depth: int = 12, workers: int = 8):
+    """Mean held-out accuracy per mtry over repeated stratified folds, with the
+    power transform fitted inside each training fold. Returns (table, context)."""
+    train, feats = kept_features(spark, data_dir)
+    classes = sorted(r[0] for r in train.select("surface").distinct().collect())
+    assign = repeated_stratified_kfold_job(spark, data_dir, folds, repeats, seed).drop("surface")
+    rows = train.join(assign, "series_id").persist()
+    lambdas = fold_lambdas(rows, feats)
+    grid = list(range(3, int(math.floor(math.sqrt(len(feats) + 1))) + 1)) or [min(3, len(feats))]
+
+    def task(rep: int, fold: int, mtry: int):
+        def run():
+            part = rows.filter(F.col("repeat") == rep)
+            lam = lambdas.get((rep, fold), {})
+            data = _labelled_features(apply_yeo_johnson(part, lam), feats, classes)
+            model = _forest(trees, mtry, seed, depth).fit(data.filter(F.col("fold") != fold))
+            pred = model.transform(data.filter(F.col("fold") == fold))
+            acc = pred.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+            return mtry, acc
+        return run
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        results = list(pool.map(lambda t: t(), [task(r, f, m) for r in range(1, repeats + 1)
+                                                for f in range(folds) for m in grid]))
+    rows.unpersist()
+    means = {m: sum(a for mm, a in results if mm == m and a is not None) /
+             max(1, sum(1 for mm, a in results if mm == m and a is not None)) for m in grid}
+    best = max(grid, key=lambda m: (means[m], -m))
+    table = spark.createDataFrame([(m, float(means[m]), m == best) for m in grid],
+                                  "mtry int, accuracy double, best boolean")
+    return table, {"best": best, "features": feats, "classes": classes}
+
+
+# Trees per forest in the scheduled jobs; ``forest_grid`` defaults to 1000.
+JOB_TREES = 50
+JOB_DEPTH = 8
+
+
+def forest_grid_search_job(spark: SparkSession, data_dir: str, trees: int = JOB_TREES, seed: int = 0) -> DataFrame:
+    """Repeated cross-validated accuracy of the random forest per mtry."""
+    return forest_grid(spark, data_dir, trees=trees, seed=seed, depth=JOB_DEPTH)[0]
+
+
+def surface_classification_job(spark: SparkSession, data_dir: str, trees: int = JOB_TREES, seed: int = 0,
+                               depth: int = JOB_DEPTH, out_dir: str | None = None) -> DataFrame:
+    """Classify every requested series with the tuned forest and write the submission.
+
+    Constant summary columns are dropped from both sets, the power transform is
+    fitted on all labelled series, and predictions are matched by series_id;
+    requested series without readings get a NULL surface.
+    """
+    _, ctx = forest_grid(spark, data_dir, trees=trees, seed=seed, depth=depth)
+    train, feats = kept_features(spark, data_dir)
+    lam = {r["column_name"]: r["lambda"] for r in fit_yeo_johnson(train, feats).collect()}
+    classes = ctx["classes"]
+    model = _forest(trees, ctx["best"], seed, depth).fit(_labelled_features(apply_yeo_johnson(train, lam), feats, classes))
+    requests = read_series_requests(spark, data_dir).select("series_id").dropDuplicates(["series_id"])
+    summary = series_summary(read_sensor_readings(spark, data_dir))
+    scoring = requests.join(summary, "series_id", "inner").withColumn("surface", F.lit(None).cast("string"))
+    scored = model.transform(_labelled_features(apply_yeo_johnson(scoring, lam), feats, classes))
+    names = F.array(*[F.lit(c) for c in classes])
+    preds = scored.select("series_id", F.element_at(names, (F.col("prediction") + 1).cast("int")).alias("pred"))
+    out = requests.join(preds, "series_id", "left").select("series_id", F.col("pred").alias("surface"))
+    return write_surface_submission(spark, out, out_dir)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from scoutkit.plans import games, matchups, matchups_sql
+from scoutkit.plans import baselines, games, matchups, matchups_sql
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -27,3 +27,19 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, sf001, duck, name, job, sql):
     assert_same_rows(job(spark, sf001), duck.sql(sql))
+
+
+
+
+BASELINE_CASES = [
+    ("seed_margin_fit", baselines.seed_margin_fit_job, matchups_sql.SEED_MARGIN_FIT),
+    ("fit_diagnostics", baselines.fit_diagnostics_job, matchups_sql.FIT_DIAGNOSTICS),
+    ("seed_baseline", baselines.seed_baseline_job, matchups_sql.SEED_BASELINE),
+    ("game_log_loss", baselines.game_log_loss_job, matchups_sql.GAME_LOG_LOSS),
+    ("margin_r_squared", baselines.margin_r_squared_job, matchups_sql.MARGIN_R_SQUARED),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", BASELINE_CASES, ids=[c[0] for c in BASELINE_CASES])
+def test_baseline_matches_reference_sql(spark, sf001, duck, name, job, sql):
+    assert_same_rows(job(spark, sf001), duck.sql(sql))
