@@ -71,15 +71,15 @@ def defensive_rebound_share(own: str, opp: str) -> Column:
 def total_rebound_share(own: str, opp: str, as_written: bool = False) -> Column:
     """(OR + DR) / (OR + DR + opp OR + opp DR).
 
-    ``as_written`` reproduces a known slip for the losing side, whose denominator
+    ``as_written`` reproduces a known slip for the losing side, whose numerator
     adds the winner's offensive rebounds in place of its own.
     """
-    own_total = _c(own, "DR") + _c(own, "OR")
+    all_boards = _c(own, "DR") + _c(own, "OR") + _c(opp, "DR") + _c(opp, "OR")
     if as_written and own == "L":
-        own_total_den = _c(own, "DR") + _c(opp, "OR")
+        mine = _c(own, "DR") + _c(opp, "OR")
     else:
-        own_total_den = own_total
-    return safe_div(own_total, own_total_den + _c(opp, "DR") + _c(opp, "OR"))
+        mine = _c(own, "DR") + _c(own, "OR")
+    return safe_div(mine, all_boards)
 
 
 def side_metrics(own: str, opp: str, pos: Column, as_written: bool = False) -> dict[str, Column]:

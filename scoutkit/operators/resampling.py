@@ -14,6 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoutkit.session import ship_package
+
 from scoutkit.functions.numeric import col
 
 _GOLDEN = 0x9E3779B97F4A7C15
@@ -73,6 +75,7 @@ def bootstrap_weights(df: DataFrame, seed: int = 0, replicates: int = 1000, lam:
     Generated in Arrow batches per partition from the row keys alone, so the
     same seed gives the same weights on any layout.
     """
+    ship_package(df.sparkSession)
     import pyarrow as pa
 
     keys = list(key_cols)
@@ -103,9 +106,13 @@ def hash_key(seed: int, *cols) -> F.Column:
 
 
 def kfold(df: DataFrame, k: int = 5, seed: int = 0, group: str = "game_id", fold_col: str = "fold") -> DataFrame:
-    """fold = hash(seed, group) mod k: every row of a group shares a fold and the
-    assignment depends on nothing but the seed and the group key."""
-    return df.withColumn(fold_col, F.pmod(hash_key(seed, col(group)), F.lit(k)).cast("int"))
+    """Shuffled k folds of whole groups: groups in seeded hash order take folds
+    0, 1, ..., k-1 in turn, so fold sizes (in groups) differ by at most one and
+    every row of a group shares its fold. Depends only on the seed and the keys."""
+    groups = df.select(col(group)).distinct()
+    ranked = dense_positions(groups, [], hash_key(seed, col(group)), [group], pos_col="_pos")
+    folds = ranked.select(col(group), F.pmod(F.col("_pos"), F.lit(k)).cast("int").alias(fold_col))
+    return df.join(folds, group)
 
 
 def dense_positions(df: DataFrame, partition_cols: list[str], order: F.Column, tiebreak: list[str],
@@ -118,16 +125,21 @@ def dense_positions(df: DataFrame, partition_cols: list[str], order: F.Column, t
     partitions x buckets rows. A large class therefore spreads over ``buckets``
     tasks instead of one.
     """
+    parts = list(partition_cols)
+    if not parts:
+        df = df.withColumn("_whole", F.lit(0))
+        parts = ["_whole"]
     keyed = df.withColumn("_ord", order).withColumn("_bkt", F.pmod(F.xxhash64(F.col("_ord"), F.lit(7)), F.lit(buckets)))
-    in_bucket = Window.partitionBy(*[col(c) for c in partition_cols], F.col("_bkt")).orderBy(
+    in_bucket = Window.partitionBy(*[col(c) for c in parts], F.col("_bkt")).orderBy(
         F.col("_ord"), *[col(c) for c in tiebreak])
     ranked = keyed.withColumn("_r", F.row_number().over(in_bucket) - 1)
-    sizes = keyed.groupBy(*[col(c) for c in partition_cols], "_bkt").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*[col(c) for c in partition_cols]).orderBy("_bkt") \
+    sizes = keyed.groupBy(*[col(c) for c in parts], "_bkt").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*[col(c) for c in parts]).orderBy("_bkt") \
                    .rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    out = ranked.join(offsets, [*partition_cols, "_bkt"])
-    return out.withColumn(pos_col, (F.col("_off") + F.col("_r")).cast("bigint")).drop("_ord", "_bkt", "_r", "_off")
+    out = ranked.join(offsets, [*parts, "_bkt"])
+    out = out.withColumn(pos_col, (F.col("_off") + F.col("_r")).cast("bigint")).drop("_ord", "_bkt", "_r", "_off")
+    return out.drop("_whole") if not partition_cols else out
 
 
 def stratified_kfold(df: DataFrame, label: str, k: int = 5, seed: int = 0, group: str = "game_id",
@@ -152,6 +164,4 @@ def repeated_stratified_kfold(df: DataFrame, label: str, folds: int = 10, repeat
 
 def seeded_permutation(df: DataFrame, seed: int, key_cols: list[str], pos_col: str = "position") -> DataFrame:
     """A permutation 0..n-1 of the rows in seeded hash order, independent of layout."""
-    spark_order = hash_key(seed, *[col(c) for c in key_cols])
-    withp = df.withColumn("_all", F.lit(0))
-    return dense_positions(withp, ["_all"], spark_order, key_cols, pos_col=pos_col).drop("_all")
+    return dense_positions(df, [], hash_key(seed, *[col(c) for c in key_cols]), key_cols, pos_col=pos_col)
