@@ -116,15 +116,19 @@ def kfold(df: DataFrame, k: int = 5, seed: int = 0, group: str = "game_id", fold
 
 
 def dense_positions(df: DataFrame, partition_cols: list[str], order: F.Column, tiebreak: list[str],
-                    buckets: int = 256, pos_col: str = "position") -> DataFrame:
+                    buckets: int | None = None, pos_col: str = "position") -> DataFrame:
     """0-based position of each row within its partition under ``order`` (then
     ``tiebreak``), without sorting a partition in one task.
 
     Rows are spread over hash buckets; ranks are taken within (partition, bucket),
     and each bucket is offset by the sizes of the buckets before it - a table of
     partitions x buckets rows. A large class therefore spreads over ``buckets``
-    tasks instead of one.
+    tasks instead of one. By default there are four buckets per shuffle
+    partition (at least 256), so bucket sizes shrink as the cluster grows.
     """
+    if buckets is None:
+        shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        buckets = max(256, 4 * shuffle)
     parts = list(partition_cols)
     if not parts:
         df = df.withColumn("_whole", F.lit(0))

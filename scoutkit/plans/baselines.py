@@ -50,8 +50,9 @@ def fit_diagnostics_job(spark: SparkSession, data_dir: str, width: int = 5) -> D
 
 def seed_baseline_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score requested matchups with the seed line, divide by the largest score, clip, write."""
-    fit = line_fit(seeded_tourney_rows(spark, data_dir))
-    slope, intercept = fit.select("slope").scalar(), fit.select("intercept").scalar()
+    # the fitted line is two numbers: fetch them once and use them as literals
+    fit = line_fit(seeded_tourney_rows(spark, data_dir)).first()
+    slope, intercept = F.lit(fit["slope"]), F.lit(fit["intercept"])
     requests = read_matchup_requests(spark, data_dir)
     req = mu.valid_requests(requests)
     scored = mu.attach_seeds(req, mu.seed_numbers(read_seeds(spark, data_dir)),

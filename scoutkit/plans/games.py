@@ -42,7 +42,11 @@ def load_game_results(spark: SparkSession, data_dir: str, table_dir: str | None
     Returns the curated table as read back from storage.
     """
     table_dir = table_dir or fresh_dir(spark, "curated_games")
-    curated.append_batch(curated_games(spark, data_dir), table_dir, "initial")
+    existing = curated.committed_batches(spark, table_dir)
+    batch = curated.append_batch(curated_games(spark, data_dir), table_dir, "initial")
+    if not existing:
+        # the only batch is already one row per game
+        return spark.read.schema(curated_games(spark, data_dir).schema).parquet(batch)
     return curated.read_resolved(spark, table_dir, "game_id", "loaded_at")
 
 

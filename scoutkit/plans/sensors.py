@@ -103,7 +103,7 @@ def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kept_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """Training summary and the feature columns that are not constant over it."""
-    train = training_summary(spark, data_dir)
+    train = training_summary(spark, data_dir).persist()
     cols = summary_columns(train.drop("group_id", "surface"))
     dropped = {r[0] for r in constant_columns(train, cols).collect()}
     return train, [c for c in cols if c not in dropped]
