@@ -261,38 +261,65 @@ def _labelled_features(df: DataFrame, features: list[str], classes: list[str]) -
     return assembled
 
 
+def fold_feature_table(rows: DataFrame, features: list[str], lambdas: dict, classes: list[str],
+                       folds: int) -> DataFrame:
+    """Every (repeat, fold model) with its rows tagged train/test and features
+    transformed by that model's lambdas, assembled once for all fits.
+
+    Lambdas enter as a map column joined per (repeat, model), so the projection
+    is one compiled expression for all models rather than one per model.
+    """
+    spark = rows.sparkSession
+    lam_rows = [(r, k, {c: float(v) for c, v in lam.items()}) for (r, k), lam in lambdas.items()]
+    lam_df = spark.createDataFrame(lam_rows, "repeat int, model int, lams map<string,double>")
+    fanned = rows.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
+    fanned = fanned.join(lam_df, ["repeat", "model"], "left")
+    transformed = fanned.select(
+        "repeat", "model", (F.col("fold") != F.col("model")).alias("is_train"), "surface",
+        *[F.coalesce(yeo_johnson(col(c).cast("double"), F.col("lams")[c]), col(c).cast("double")).alias(c)
+          for c in features])
+    return _labelled_features(transformed, features, classes).select("repeat", "model", "is_train", "features",
+                                                                      "label")
+
+
 def forest_grid(spark: SparkSession, data_dir: str, trees: int = 1000, folds: int = 10, repeats: int = 3,
                 seed: int = 0, depth: int = 12, workers: int = 8):
     """Mean held-out accuracy per mtry over repeated stratified folds, with the
-    power transform fitted inside each training fold. Returns (table, context)."""
+    power transform fitted inside each training fold. Returns (table, context).
+
+    The fold models are independent MLlib fits over one persisted table of all
+    folds; they are submitted from a thread pool so they run side by side.
+    """
     train, feats = kept_features(spark, data_dir)
     classes = sorted(r[0] for r in train.select("surface").distinct().collect())
     assign = repeated_stratified_kfold_job(spark, data_dir, folds, repeats, seed).drop("surface")
     rows = train.join(assign, "series_id").persist()
     lambdas = fold_lambdas(rows, feats)
+    table = fold_feature_table(rows, feats, lambdas, classes, folds).persist()
     grid = list(range(3, int(math.floor(math.sqrt(len(feats) + 1))) + 1)) or [min(3, len(feats))]
 
     def task(rep: int, fold: int, mtry: int):
         def run():
-            part = rows.filter(F.col("repeat") == rep)
-            lam = lambdas.get((rep, fold), {})
-            data = _labelled_features(apply_yeo_johnson(part, lam), feats, classes)
-            model = _forest(trees, mtry, seed, depth).fit(data.filter(F.col("fold") != fold))
-            pred = model.transform(data.filter(F.col("fold") == fold))
-            acc = pred.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+            part = table.filter((F.col("repeat") == rep) & (F.col("model") == fold))
+            held = part.filter(~F.col("is_train"))
+            if held.isEmpty():
+                return mtry, None
+            model = _forest(trees, mtry, seed, depth).fit(part.filter(F.col("is_train")))
+            acc = model.transform(held).select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
             return mtry, acc
         return run
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
         results = list(pool.map(lambda t: t(), [task(r, f, m) for r in range(1, repeats + 1)
                                                 for f in range(folds) for m in grid]))
+    table.unpersist()
     rows.unpersist()
     means = {m: sum(a for mm, a in results if mm == m and a is not None) /
              max(1, sum(1 for mm, a in results if mm == m and a is not None)) for m in grid}
     best = max(grid, key=lambda m: (means[m], -m))
-    table = spark.createDataFrame([(m, float(means[m]), m == best) for m in grid],
-                                  "mtry int, accuracy double, best boolean")
-    return table, {"best": best, "features": feats, "classes": classes}
+    out = spark.createDataFrame([(m, float(means[m]), m == best) for m in grid],
+                                "mtry int, accuracy double, best boolean")
+    return out, {"best": best, "features": feats, "classes": classes}
 
 
 # Trees per forest in the scheduled jobs; ``forest_grid`` defaults to 1000.

@@ -15,6 +15,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # local mode runs everything in the driver JVM; the default 1g heap is too small
+    "spark.driver.memory": "8g",
 }
 
 
