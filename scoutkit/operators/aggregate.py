@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoutkit.functions.numeric import col
@@ -88,3 +88,44 @@ def crosstab(df: DataFrame, row: str, column: str, count_name: str = "count") ->
     long = wide.unpivot([row], [col(v) for v in values], column, count_name)
     return long.select(col(row), col(column),
                        F.coalesce(col(count_name), F.lit(0)).cast("bigint").alias(count_name))
+
+
+def trailing_mean_std(df: DataFrame, key: str, period: str, values: list[str], span: int,
+                      count_col: str | None = "games") -> DataFrame:
+    """Per period P present in the data and per key: ``<v>_mean`` and ``<v>_std``
+    (sample deviation) of each value over the rows whose period lies in
+    ``[P - span, P]``, plus the row count.
+
+    The rows never fan out. They are first reduced to one partial row per
+    (period, key) - count, mean and sum of squared deviations of each value, a
+    map-side combined aggregation - and only those partial rows are copied to
+    the ``span + 1`` windows they belong to. There the partials are merged with
+    the parallel-variance update (Chan, Golub and LeVeque), which stays exact
+    where a raw sum of squares would cancel.
+    """
+    parts = df.groupBy(col(period).alias("_p"), col(key).alias(key)).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count(col(v)).alias(f"_n{i}") for i, v in enumerate(values)],
+        *[F.avg(col(v)).alias(f"_m{i}") for i, v in enumerate(values)],
+        *[(F.var_pop(col(v)) * F.count(col(v))).alias(f"_q{i}") for i, v in enumerate(values)])
+    present = df.select(col(period).alias(period)).distinct()
+    fanned = (parts.select("*", F.explode(F.sequence(F.col("_p"), F.col("_p") + F.lit(span))).alias(period))
+                   .join(present, period, "left_semi"))
+    grp = Window.partitionBy(period, key)
+    with_mean = fanned.select(
+        period, key, "_rows",
+        *[F.col(f"_n{i}") for i in range(len(values))],
+        *[F.col(f"_m{i}") for i in range(len(values))],
+        *[F.col(f"_q{i}") for i in range(len(values))],
+        *[F.try_divide(F.sum(F.col(f"_n{i}") * F.col(f"_m{i}")).over(grp),
+                       F.sum(F.col(f"_n{i}")).over(grp)).alias(f"_g{i}") for i in range(len(values))])
+    aggs = []
+    if count_col:
+        aggs.append(F.sum("_rows").alias(count_col))
+    for i, v in enumerate(values):
+        aggs.append(F.max(F.col(f"_g{i}")).alias(f"{v}_mean"))
+    for i, v in enumerate(values):
+        n = F.sum(F.col(f"_n{i}"))
+        m2 = F.sum(F.col(f"_q{i}") + F.col(f"_n{i}") * F.pow(F.col(f"_m{i}") - F.col(f"_g{i}"), 2))
+        aggs.append(F.when(n > 1, F.sqrt(F.greatest(F.lit(0.0), m2) / (n - 1).cast("double"))).alias(f"{v}_std"))
+    return with_mean.groupBy(period, key).agg(*aggs)

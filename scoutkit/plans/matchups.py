@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scoutkit.functions import boxscore
 from scoutkit.functions.labels import matchup_parts, seed_number, seed_play_in, seed_region
 from scoutkit.functions.numeric import col
-from scoutkit.operators.aggregate import group_mean_std
+from scoutkit.operators.aggregate import group_mean_std, trailing_mean_std
 from scoutkit.operators.reshape import mirror_pairs, stack_sides
 from scoutkit.plans.games import curated_games
 from scoutkit.sources.readers import read_box_scores, read_matchup_requests, read_seeds
@@ -97,6 +97,16 @@ def team_profiles(games: DataFrame, trail: int | None = 5, as_written: bool = Fa
     return group_mean_std(rows, ["TeamID"], PROFILE_STATS, count_col="games")
 
 
+def season_profiles(games: DataFrame, trail: int = 5) -> DataFrame:
+    """One row per (Season, TeamID) for every season present: the team's profile
+    over the seasons ``Season - trail`` to ``Season``, as ``team_profiles`` would
+    give on the games up to that season. This is the profile a model trained
+    after that season sees, for every season in one job.
+    """
+    rows = team_game_rows(games, with_metrics=True)
+    return trailing_mean_std(rows, "TeamID", "Season", PROFILE_STATS, trail, count_col="games")
+
+
 def distinct_seeds(seeds: DataFrame) -> DataFrame:
     """One seed row per (Season, TeamID); repeated rows are copies."""
     return seeds.dropDuplicates(["Season", "TeamID"])
@@ -250,6 +260,13 @@ def team_profiles_job(spark: SparkSession, data_dir: str, trail: int = 5) -> Dat
                            *[f"{m}_std" for m in PROFILE_STATS])
 
 
+def team_season_profiles_job(spark: SparkSession, data_dir: str, trail: int = 5) -> DataFrame:
+    """Team profiles as of every season: mean and spread over the trailing window ending there."""
+    profiles = season_profiles(curated_games(spark, data_dir), trail)
+    return profiles.select("Season", "TeamID", "games", *[f"{m}_mean" for m in PROFILE_STATS],
+                           *[f"{m}_std" for m in PROFILE_STATS])
+
+
 def load_tourney_seeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct seeds with the label split into region, number and play-in mark."""
     return seed_table(read_seeds(spark, data_dir))

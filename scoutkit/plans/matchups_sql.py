@@ -109,6 +109,16 @@ def _profile_select() -> str:
 TEAM_PROFILES = (f"WITH {games_cte()},\n{trailing_cte()},\n{team_rows_cte("recent_games")},\n{profiles_cte()}\n"
                  f"SELECT {_profile_select()} FROM profiles")
 
+# Profiles as of every season: each season's trailing window joined to the team rows in it.
+TEAM_SEASON_PROFILES = (
+    f"WITH {games_cte()},\n{team_rows_cte()},\n"
+    "seasons AS (SELECT DISTINCT Season AS ProfileSeason FROM games),\n"
+    "windowed AS (SELECT s.ProfileSeason, r.* FROM seasons s JOIN team_rows r "
+    "ON r.Season BETWEEN s.ProfileSeason - 5 AND s.ProfileSeason),\n"
+    f"season_profiles AS (SELECT ProfileSeason, TeamID, count(*) AS games, {_profile_aggs()} "
+    "FROM windowed GROUP BY ProfileSeason, TeamID)\n"
+    f"SELECT CAST(ProfileSeason AS INTEGER) AS Season, {_profile_select()} FROM season_profiles")
+
 TRAILING_SEASONS = (f"WITH {games_cte()},\n{trailing_cte()}\n"
                     "SELECT CAST(game_id AS BIGINT) AS game_id, CAST(Season AS INTEGER) AS Season FROM recent_games")
 

@@ -13,6 +13,7 @@ CASES = [
     ("stack_sides", matchups.stack_sides_job, matchups_sql.STACK_SIDES),
     ("box_score_metrics", matchups.box_score_metrics_job, matchups_sql.BOX_SCORE_METRICS),
     ("team_profiles", matchups.team_profiles_job, matchups_sql.TEAM_PROFILES),
+    ("team_season_profiles", matchups.team_season_profiles_job, matchups_sql.TEAM_SEASON_PROFILES),
     ("load_tourney_seeds", matchups.load_tourney_seeds_job, matchups_sql.LOAD_TOURNEY_SEEDS),
     ("seeds_from_first_game_season", matchups.seeds_from_first_game_season_job,
      matchups_sql.SEEDS_FROM_FIRST_GAME_SEASON),
