@@ -165,21 +165,47 @@ def _pairs_for(games: DataFrame, seeds: DataFrame, profiles: DataFrame) -> DataF
     return mirror_pairs(view, negate=["ScoreDiff", "SeedDiff"] + mu.MEAN_DIFFS, swap=[("Team1", "Team2")])
 
 
-def season_backtest_job(spark: SparkSession, data_dir: str, years=(2014, 2015, 2016, 2017), seed: int = 0,
-                        replicates: int = 1000, n_size: int | None = None, trail: int = 5) -> DataFrame:
-    """Per held-out season: fit on earlier seasons only, vote on every game of the season."""
+def backtest_votes(spark: SparkSession, data_dir: str, years, seed: int, replicates: int,
+                   n_size: int | None, trail: int, keep: list[str]) -> DataFrame:
+    """Vote share of every held-out game row, from the ensemble of its year.
+
+    All years' replicates are fitted in one pass over the fanned-out history
+    and applied to the held-out rows in one Arrow pass; ``keep`` names the
+    columns of the test rows carried through.
+    """
     games, seeds = _inputs(spark, data_dir)
     train, test = backtest_sets(games, seeds, list(years), trail)
     train = complete_rows(train).persist()
     lam: float | dict = 1.0
     if n_size is not None:
+        # one count per backtest year: as many rows as years asked for
         counts = train.groupBy("year").count().collect()
         lam = {r["year"]: float(n_size) / r["count"] for r in counts}
     models = collect_models(fit_ensemble(train, replicates, seed, lam, block_col="year"))
-    scored = score_rows(test, FEATURES, models, block_col="year", keep=["year", TARGET], outputs=("vote",))
+    return score_rows(test, FEATURES, models, block_col="year", keep=keep, outputs=("vote",))
+
+
+def season_backtest_job(spark: SparkSession, data_dir: str, years=(2014, 2015, 2016, 2017), seed: int = 0,
+                        replicates: int = 1000, n_size: int | None = None, trail: int = 5) -> DataFrame:
+    """Per held-out season: fit on earlier seasons only, vote on every game of the season."""
+    scored = backtest_votes(spark, data_dir, years, seed, replicates, n_size, trail, keep=["year", TARGET])
     return log_loss_by(scored, "year", "vote", *VALIDATION_CLIP)
 
 
+def backtest_predictions_job(spark: SparkSession, data_dir: str, years=(2014, 2015, 2016, 2017), seed: int = 0,
+                             replicates: int = 1000, n_size: int | None = None, trail: int = 5) -> DataFrame:
+    """Per backtest year and held-out game row (both mirrored sides): the truth and
+    the vote share of the ensemble trained on earlier seasons, raw and clipped to
+    the validation range. The rows a calibration plot or a per-game error table
+    is built from; their mean clipped log loss per year is ``season_backtest``.
+    """
+    scored = backtest_votes(spark, data_dir, years, seed, replicates, n_size, trail,
+                            keep=["year", "game_id", "side", "Team1", "Team2", TARGET])
+    return scored.select("year", "game_id", "side", "Team1", "Team2", TARGET,
+                         (F.col(TARGET) > 0).cast("int").alias("win"), "vote",
+                         clip(F.col("vote"), *VALIDATION_CLIP).alias("Pred"))
+
+
 def _final_scores(spark: SparkSession, data_dir: str, seed: int, replicates: int, output: str) -> DataFrame:
     games, seeds = _inputs(spark, data_dir)
     profiles = mu.team_profiles(games).persist()
