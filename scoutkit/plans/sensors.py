@@ -303,10 +303,14 @@ def forest_grid(spark: SparkSession, data_dir: str, trees: int = 1000, folds: in
             part = table.filter((F.col("repeat") == rep) & (F.col("model") == fold))
             held = part.filter(~F.col("is_train"))
             if held.isEmpty():
-                return mtry, None
+                return mtry, None, {}
             model = _forest(trees, mtry, seed, depth).fit(part.filter(F.col("is_train")))
-            acc = model.transform(held).select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-            return mtry, acc
+            # held-out (true, predicted) counts: at most classes^2 rows per fold
+            cells = {(int(r["label"]), int(r["prediction"])): r["count"] for r in
+                     model.transform(held).groupBy("label", "prediction").count().collect()}
+            total = sum(cells.values())
+            acc = sum(n for (t, p_), n in cells.items() if t == p_) / total if total else None
+            return mtry, acc, cells
         return run
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
@@ -314,12 +318,16 @@ def forest_grid(spark: SparkSession, data_dir: str, trees: int = 1000, folds: in
                                                 for f in range(folds) for m in grid]))
     table.unpersist()
     rows.unpersist()
-    means = {m: sum(a for mm, a in results if mm == m and a is not None) /
-             max(1, sum(1 for mm, a in results if mm == m and a is not None)) for m in grid}
+    means = {m: sum(a for mm, a, _ in results if mm == m and a is not None) /
+             max(1, sum(1 for mm, a, _ in results if mm == m and a is not None)) for m in grid}
     best = max(grid, key=lambda m: (means[m], -m))
+    confusion: dict[int, dict[tuple[int, int], int]] = {m: {} for m in grid}
+    for m, _, cells in results:
+        for cell, n in cells.items():
+            confusion[m][cell] = confusion[m].get(cell, 0) + n
     out = spark.createDataFrame([(m, float(means[m]), m == best) for m in grid],
                                 "mtry int, accuracy double, best boolean")
-    return out, {"best": best, "features": feats, "classes": classes}
+    return out, {"best": best, "features": feats, "classes": classes, "confusion": confusion}
 
 
 # Trees per forest in the scheduled jobs; ``forest_grid`` defaults to 1000.
@@ -332,6 +340,23 @@ def forest_grid_search_job(spark: SparkSession, data_dir: str, trees: int = JOB_
     return forest_grid(spark, data_dir, trees=trees, seed=seed, depth=JOB_DEPTH)[0]
 
 
+def surface_confusion_job(spark: SparkSession, data_dir: str, trees: int = JOB_TREES, seed: int = 0,
+                          depth: int = JOB_DEPTH, folds: int = 10, repeats: int = 3) -> DataFrame:
+    """True against predicted surface on the held-out folds of the tuned forest.
+
+    For the mtry the grid search picks, the counts of (surface, predicted) over
+    every repeat and fold, with zeros for pairs never seen; each labelled series
+    with readings is counted once per repeat. The per-fold counts come from the
+    same fits as the search's accuracies, so no forest is fitted twice.
+    """
+    _, ctx = forest_grid(spark, data_dir, trees=trees, folds=folds, repeats=repeats, seed=seed, depth=depth)
+    classes, best = ctx["classes"], ctx["best"]
+    cells = ctx["confusion"][best]
+    data = [(best, classes[t], classes[p], int(cells.get((t, p), 0)))
+            for t in range(len(classes)) for p in range(len(classes))]
+    return spark.createDataFrame(data, "mtry int, surface string, predicted string, series bigint")
+
+
 def surface_classification_job(spark: SparkSession, data_dir: str, trees: int = JOB_TREES, seed: int = 0,
                                depth: int = JOB_DEPTH, out_dir: str | None = None) -> DataFrame:
     """Classify every requested series with the tuned forest and write the submission.
