@@ -217,15 +217,15 @@ def _final_scores(spark: SparkSession, data_dir: str, seed: int, replicates: int
 
 def write_submission(spark: SparkSession, preds: DataFrame, requests: DataFrame, name: str,
                      out_dir: str | None = None) -> DataFrame:
-    """Write (ID, Pred) as one headed text file and the unscored request IDs beside it.
+    """Write (ID, Pred) as headed text in ID order and the unscored request IDs beside it.
 
     Returns the submission as read back from storage.
     """
     out_dir = out_dir or fresh_dir(spark, name)
     sub = preds.select("ID", "Pred")
-    write_text_table(sub, f"{out_dir}/submission", single_file=True, sort_by=["ID"])
+    write_text_table(sub, f"{out_dir}/submission", sort_by=["ID"])
     rejected = requests.select("ID").dropDuplicates(["ID"]).join(sub.select("ID"), "ID", "left_anti")
-    write_text_table(rejected, f"{out_dir}/rejected", single_file=True, sort_by=["ID"])
+    write_text_table(rejected, f"{out_dir}/rejected", sort_by=["ID"])
     return read_text_table(spark, f"{out_dir}/submission", sub.schema)
 
 

@@ -194,7 +194,7 @@ def surface_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_surface_submission(spark: SparkSession, predictions: DataFrame, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or fresh_dir(spark, "surface_submission")
-    write_text_table(predictions.select("series_id", "surface"), out_dir, single_file=True, sort_by=["series_id"])
+    write_text_table(predictions.select("series_id", "surface"), out_dir, sort_by=["series_id"])
     return read_text_table(spark, out_dir, predictions.select("series_id", "surface").schema)
 
 

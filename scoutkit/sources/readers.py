@@ -102,14 +102,20 @@ def write_text_table(df: DataFrame, path: str, single_file: bool = False,
                      sort_by: list[str] | None = None) -> str:
     """Write ``df`` as headed CSV with no row index. ``path`` must not exist yet.
 
-    ``single_file`` gives one sorted file, which funnels the table through one
-    task; it is meant for small submission files only.
+    With ``sort_by`` the rows are range-partitioned and sorted in parallel, so
+    the part files, read in name order, hold the rows in key order - the whole
+    table is never funnelled through one task. ``single_file`` additionally
+    gathers the rows into one file; it is meant for small outputs only, and the
+    work upstream of the write still runs in parallel (a shuffle to one
+    partition, not a coalesce that would collapse the upstream stages).
     """
     out = df
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
+    elif sort_by:
+        out = out.orderBy(*sort_by)
     out.write.mode("errorifexists").options(**TEXT_OPTIONS).csv(path)
     return path
 
