@@ -20,12 +20,40 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def csv_table_path(data_dir: str, name: str) -> str:
+    return os.path.join(data_dir, f"{name}.csv")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+# Headed delimited-text input: NaN cells read as NaN (later NULL), empty cells as NULL.
+CSV_INPUT_OPTIONS = {"header": "true", "nanValue": "NaN", "mode": "FAILFAST"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
+    """The table ``name`` of a data folder: ``<name>.parquet``, or else the headed
+    text file (or folder of files) ``<name>.csv``.
+
+    With a schema, both formats are read with it, so text input gets the same
+    types and no inference pass; without one, Parquet keeps its own schema and
+    text is inferred in one extra pass.
+    """
+    parquet = table_path(data_dir, name)
+    csv = csv_table_path(data_dir, name)
+    if not path_exists(spark, parquet) and path_exists(spark, csv):
+        reader = spark.read.options(**CSV_INPUT_OPTIONS)
+        reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+        return reader.csv(csv)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(parquet)
 
 
 def read_box_scores(spark: SparkSession, data_dir: str, feeds=("regular", "tourney")) -> DataFrame:
@@ -69,24 +97,25 @@ def nan_to_null(df: DataFrame, exclude=()) -> DataFrame:
     return df.select(*cols)
 
 
-def read_keyed_wide(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A wide numeric Parquet table keyed by its first column, NaN read as NULL.
+def read_keyed_wide(spark: SparkSession, data_dir: str, name: str,
+                    schema: T.StructType | None = None) -> DataFrame:
+    """A wide numeric table keyed by its first column, NaN read as NULL.
 
     With no schema the file's own columns pass through, so extra measure columns
     are kept in their order.
     """
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    df = reader.parquet(path)
+    df = read_table(spark, data_dir, name, schema)
     key = df.columns[0]
     return nan_to_null(df, exclude=(key,))
 
 
 def read_water_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_keyed_wide(spark, table_path(data_dir, "water_samples"))
+    return read_keyed_wide(spark, data_dir, "water_samples")
 
 
 # Options that make delimited text round-trip exactly: no trimming of blanks,
-# nulls and empty strings written apart, doubles in full precision.
+# nulls and empty strings written apart, doubles in full precision,
+# timestamps to the microsecond.
 TEXT_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -95,6 +124,7 @@ TEXT_OPTIONS = {
     "emptyValue": '""',
     "quoteAll": "false",
     "escapeQuotes": "true",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 
