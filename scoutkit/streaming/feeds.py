@@ -20,19 +20,29 @@ from scoutkit.operators.dedup import latest_per_key
 from scoutkit.plans.games import normalise_feed
 from scoutkit.session import fresh_dir
 from scoutkit.sources import curated
-from scoutkit.sources.readers import table_path
+from scoutkit.sources.readers import CSV_INPUT_OPTIONS, is_folder, path_exists, table_path
 from scoutkit.sources.schemas import BOX_SCORE, SENSOR_READINGS
 
 
 def _feed_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None) -> DataFrame:
-    """A file stream over a feed folder, or over one file given by its path."""
+    """A file stream over a feed folder, or over one file given by its path.
+
+    A ``<name>.parquet`` path that does not exist is looked up as the headed
+    text feed ``<name>.csv`` (a file or a folder of files), read with the same schema.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if path.endswith(".parquet"):
+    fmt = "parquet"
+    if path.endswith(".parquet") and not path_exists(spark, path):
+        text = path[: -len(".parquet")] + ".csv"
+        if path_exists(spark, text):
+            path, fmt = text, "csv"
+            reader = reader.options(**CSV_INPUT_OPTIONS)
+    if path.endswith(f".{fmt}") and not is_folder(spark, path):
         folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+        return reader.option("pathGlobFilter", name).format(fmt).load(folder)
+    return reader.format(fmt).load(path)
 
 
 def box_score_stream(spark: SparkSession, feed_paths: dict[str, str], files_per_trigger: int | None = None) -> DataFrame:

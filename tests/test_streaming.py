@@ -70,3 +70,17 @@ def test_upsert_is_idempotent(spark, sf001, tmp_path):
     assert sorted(first) == sorted(again)
     stored = spark.read.parquet(table)
     assert stored.count() == stored.dropDuplicates(["game_id", "loaded_at"]).count()
+
+
+def test_reading_stream_reads_text_feeds(spark, sf0001, tmp_path):
+    from scoutkit.sources.readers import write_text_table
+
+    text_dir = str(tmp_path / "text_feeds")
+    os.makedirs(text_dir)
+    write_text_table(spark.read.parquet(os.path.join(sf0001, "sensor_readings.parquet")),
+                     os.path.join(text_dir, "sensor_readings.csv"))
+    from_text = feeds.stream_sensor_readings(spark, text_dir)
+    from_parquet = feeds.stream_sensor_readings(spark, sf0001)
+    assert from_text.count() == from_parquet.count() > 0
+    assert from_text.exceptAll(from_parquet).isEmpty()
+    assert from_parquet.exceptAll(from_text).isEmpty()
