@@ -121,19 +121,23 @@ def ensemble_cross_validation_job(spark: SparkSession, data_dir: str, k: int = 5
     return log_loss_by(scored, "fold", "vote", *VALIDATION_CLIP)
 
 
-def backtest_sets(games: DataFrame, seeds: DataFrame, years: list[int], trail: int = 5):
+def backtest_sets(games: DataFrame, seeds: DataFrame, years: list[int], trail: int = 5,
+                  include_test_season: bool = False):
     """Training and test rows of every backtest year, keyed by ``year``.
 
     Year Y trains on games of seasons <= Y-1, with profiles from the trailing
     seasons of that history, and tests on the games of season Y with the same
-    profiles (teams without one drop out). All years share one plan: games are
-    fanned out to the years they serve and profiles are one aggregation keyed by
-    (year, TeamID).
+    profiles (teams without one drop out). With ``include_test_season`` the
+    profiles also take in season Y itself - the optimistic variant that sees the
+    scored season's games. All years share one plan: games are fanned out to the
+    years they serve and profiles are one aggregation keyed by (year, TeamID).
     """
     yrs = F.array(*[F.lit(y) for y in years])
     hist = games.select("*", F.explode(F.filter(yrs, lambda y: F.col("Season") <= y - 1)).alias("year"))
-    latest = hist.groupBy("year").agg(F.max("Season").alias("_latest"))
-    window = hist.join(latest, "year").filter(F.col("Season") >= F.col("_latest") - F.lit(trail)).drop("_latest")
+    last = 0 if include_test_season else 1
+    seen = games.select("*", F.explode(F.filter(yrs, lambda y: F.col("Season") <= y - last)).alias("year"))
+    latest = seen.groupBy("year").agg(F.max("Season").alias("_latest"))
+    window = seen.join(latest, "year").filter(F.col("Season") >= F.col("_latest") - F.lit(trail)).drop("_latest")
     profiles = _profiles_by_year(window)
     train = _pairs_for(hist, seeds, profiles)
     test_games = games.filter(F.col("Season").isin(list(years))).withColumn("year", F.col("Season"))
@@ -166,7 +170,7 @@ def _pairs_for(games: DataFrame, seeds: DataFrame, profiles: DataFrame) -> DataF
 
 
 def backtest_votes(spark: SparkSession, data_dir: str, years, seed: int, replicates: int,
-                   n_size: int | None, trail: int, keep: list[str]) -> DataFrame:
+                   n_size: int | None, trail: int, keep: list[str], include_test_season: bool = False) -> DataFrame:
     """Vote share of every held-out game row, from the ensemble of its year.
 
     All years' replicates are fitted in one pass over the fanned-out history
@@ -174,7 +178,7 @@ def backtest_votes(spark: SparkSession, data_dir: str, years, seed: int, replica
     columns of the test rows carried through.
     """
     games, seeds = _inputs(spark, data_dir)
-    train, test = backtest_sets(games, seeds, list(years), trail)
+    train, test = backtest_sets(games, seeds, list(years), trail, include_test_season)
     train = complete_rows(train).persist()
     lam: float | dict = 1.0
     if n_size is not None:
@@ -186,21 +190,25 @@ def backtest_votes(spark: SparkSession, data_dir: str, years, seed: int, replica
 
 
 def season_backtest_job(spark: SparkSession, data_dir: str, years=(2014, 2015, 2016, 2017), seed: int = 0,
-                        replicates: int = 1000, n_size: int | None = None, trail: int = 5) -> DataFrame:
+                        replicates: int = 1000, n_size: int | None = None, trail: int = 5,
+                        include_test_season: bool = False) -> DataFrame:
     """Per held-out season: fit on earlier seasons only, vote on every game of the season."""
-    scored = backtest_votes(spark, data_dir, years, seed, replicates, n_size, trail, keep=["year", TARGET])
+    scored = backtest_votes(spark, data_dir, years, seed, replicates, n_size, trail, keep=["year", TARGET],
+                            include_test_season=include_test_season)
     return log_loss_by(scored, "year", "vote", *VALIDATION_CLIP)
 
 
 def backtest_predictions_job(spark: SparkSession, data_dir: str, years=(2014, 2015, 2016, 2017), seed: int = 0,
-                             replicates: int = 1000, n_size: int | None = None, trail: int = 5) -> DataFrame:
+                             replicates: int = 1000, n_size: int | None = None, trail: int = 5,
+                             include_test_season: bool = False) -> DataFrame:
     """Per backtest year and held-out game row (both mirrored sides): the truth and
     the vote share of the ensemble trained on earlier seasons, raw and clipped to
     the validation range. The rows a calibration plot or a per-game error table
     is built from; their mean clipped log loss per year is ``season_backtest``.
     """
     scored = backtest_votes(spark, data_dir, years, seed, replicates, n_size, trail,
-                            keep=["year", "game_id", "side", "Team1", "Team2", TARGET])
+                            keep=["year", "game_id", "side", "Team1", "Team2", TARGET],
+                            include_test_season=include_test_season)
     return scored.select("year", "game_id", "side", "Team1", "Team2", TARGET,
                          (F.col(TARGET) > 0).cast("int").alias("win"), "vote",
                          clip(F.col("vote"), *VALIDATION_CLIP).alias("Pred"))

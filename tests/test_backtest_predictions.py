@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from scoutkit.plans import ensembles
 from scoutkit.plans.games import curated_games
@@ -55,3 +56,15 @@ def test_mean_clipped_log_loss_is_the_season_backtest(spark, sf001):
         y, p = g["win"].to_numpy(dtype=float), g["Pred"].to_numpy(dtype=float)
         ll = float(np.mean(-(y * np.log(p) + (1 - y) * np.log(1 - p))))
         assert math.isclose(summary[year]["log_loss"], ll, rel_tol=1e-9)
+
+
+def test_profiles_with_the_test_season_keep_its_new_teams(spark, sf001):
+    games, seeds = curated_games(spark, sf001), read_seeds(spark, sf001)
+    _, strict = ensembles.backtest_sets(games, seeds, list(YEARS))
+    _, seen = ensembles.backtest_sets(games, seeds, list(YEARS), include_test_season=True)
+    strict_keys = {(r["year"], r["game_id"]) for r in strict.select("year", "game_id").collect()}
+    seen_keys = {(r["year"], r["game_id"]) for r in seen.select("year", "game_id").collect()}
+    # every team playing in season Y has a profile once Y's games are included
+    held = games.filter(F.col("Season").isin(list(YEARS))).select("Season", "game_id").collect()
+    assert seen_keys == {(r["Season"], r["game_id"]) for r in held}
+    assert strict_keys <= seen_keys
