@@ -110,8 +110,7 @@ class WordMemory:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit integers."""
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        get = self.known.get
-        new = {w for w in chain.from_iterable(words) if get(w) is None}
+        new = set(chain.from_iterable(words)).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known = {"": b""}
             new = set(chain.from_iterable(words)) - {""}

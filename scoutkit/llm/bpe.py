@@ -30,6 +30,15 @@ from scoutkit.llm.batches import WordMemory, lists, slices
 from scoutkit.session import ship_package
 
 NEVER = 1 << 40
+MARKS = frozenset(".,;:!?")
+LAST_LATIN = "\u024f"
+
+
+def byte_letters() -> list[str]:
+    """The letter that byte-level tokenizers write for each byte: itself if it is visible, else the next from U+0100."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in visible]
+    return [chr(b if b in visible else 256 + hidden.index(b)) for b in range(256)]
 
 
 class IntTable:
@@ -100,13 +109,10 @@ class Encoder(WordMemory):
                 self.left[whole], self.right[whole] = a, b
                 pairs[a << 32 | b] = whole
         self.merged = IntTable(pairs)
-        self.inner, self.last = np.full(0x400, -1), np.full(0x400, -1)
+        letters = byte_letters()
+        self.inner = np.array([number[c] for c in letters])
+        self.last = np.array([number[c + self.suffix] for c in letters])
         leaves, steps, self.token_at = {}, {}, [-1]
-        for t in names:
-            if self.left[number[t]] < 0:
-                letter, table = (t[: -len(self.suffix)], self.last) if len(t) > 1 and t.endswith(self.suffix) else (t, self.inner)
-                if len(letter) == 1 and ord(letter) < 0x400:
-                    table[ord(letter)] = number[t]
         for i, t in enumerate(names):  # the tokens as paths of symbols from a root
             a = self.left[i]
             leaves[i] = (i,) if a < 0 else leaves[a] + leaves[self.right[i]]
@@ -119,32 +125,44 @@ class Encoder(WordMemory):
                 node = steps[key]
             self.token_at[node] = i
         self.step, self.token_at = IntTable(steps), np.array(self.token_at)
+        self.latin = self._split(["A\u00c9\u00df,"]) == [["a\u00e9\u00df", ","]]
 
     # words to pieces -------------------------------------------------------------------------
 
-    def pieces(self, words: list[str]) -> list[list[str | int]]:
-        """The pre-tokenizer's pieces of each word; special tokens as their ids."""
-        found = {}
+    def pieces(self, words: list[str]) -> list[tuple[str | int, ...]]:
+        """The pre-tokenizer's pieces of each word; special tokens as their ids.
+
+        Latin letters with at most one mark behind them, by far the most words, are split here.
+        """
+        out, rest = [], []
         for w in words:
+            core = w[:-1] if w[-1] in MARKS else w
+            if self.latin and core.isalpha() and (core.isascii() or max(core) <= LAST_LATIN and "\u0130" not in core):
+                out.append((core.lower(),) if core is w else (core.lower(), w[-1]))
+            else:
+                rest.append((len(out), w))
+                out.append(())
+        plain = [(i, w) for i, w in rest if not self.unusual.search(w)]
+        for i, w in rest:
             if self.unusual.search(w):
                 parts = self.special_pattern.split(w) if self.special_pattern else [w]
-                found[w] = list(chain.from_iterable([self.special[p]] if p in self.special else self._split([p])[0] for p in parts))
-        plain = [w for w in words if w not in found]
-        found.update(zip(plain, self._split(plain)))
-        return [found[w] for w in words]
+                out[i] = tuple(chain.from_iterable([self.special[p]] if p in self.special else self._split([p])[0] for p in parts))
+        for (i, _), split in zip(plain, self._split([w for _, w in plain])):
+            out[i] = tuple(split)
+        return out
 
     def _split(self, words: list[str]) -> list[list[str]]:
-        """As ``pieces``, for one word, or any number without white space in them."""
+        """As ``pieces``, by the library, for one word, or any number without white space in them."""
         text = " ".join(words)
         if self.library.normalizer:
             text = self.library.normalizer.normalize_str(text)
-        found = self.library.pre_tokenizer.pre_tokenize_str(text)
+        spans = [span for _, span in self.library.pre_tokenizer.pre_tokenize_str(text)]
         if len(words) == 1:
-            return [[p for p, _ in found]]
+            return [[text[a:b] for a, b in spans]]
         at = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), np.uint32) == 32)
         out: list[list[str]] = [[] for _ in words]
-        for (piece, _), i in zip(found, np.searchsorted(at, [span[0] for _, span in found]).tolist()):
-            out[i].append(piece)
+        for (a, b), i in zip(spans, np.searchsorted(at, [a for a, _ in spans]).tolist()):
+            out[i].append(text[a:b])
         return out
 
     # pieces to tokens ------------------------------------------------------------------------
@@ -234,11 +252,11 @@ class Encoder(WordMemory):
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """The file's ids of each piece, as little-endian 32-bit integers."""
-        letters = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
-        end = np.cumsum([len(p) for p in pieces])
-        start = np.concatenate([[0], end[:-1]])
-        symbols = self.inner[letters]
-        symbols[end - 1] = self.last[letters[end - 1]]
+        data = np.frombuffer("\n".join([*pieces, ""]).encode(), np.uint8)
+        end = np.flatnonzero(data == 10)
+        start = np.concatenate([[0], end[:-1] + 1])
+        symbols = self.inner[data]
+        symbols[end - 1] = self.last[data[end - 1]]
         owner, tokens = self.longest_match(symbols, start, end)
         same = owner[1:] == owner[:-1]
         wrong = np.zeros(len(pieces), bool)
@@ -265,9 +283,11 @@ class Encoder(WordMemory):
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         split = self.pieces(words)
-        distinct = list({p for ps in split for p in ps if isinstance(p, str)})
-        ids = dict(zip(distinct, self.encode_pieces(distinct))) if distinct else {}
-        return [b"".join(ids[p] if isinstance(p, str) else p.to_bytes(4, "little") for p in ps) for ps in split]
+        distinct = set(chain.from_iterable(split))
+        ids = {p: p.to_bytes(4, "little") for p in distinct if isinstance(p, int)}
+        distinct = list(distinct - ids.keys())
+        ids.update(zip(distinct, self.encode_pieces(distinct) if distinct else []))
+        return [ids[ps[0]] if len(ps) == 1 else b"".join([ids[p] for p in ps]) for ps in split]
 
 
 _ENCODERS: dict[int, Encoder] = {}

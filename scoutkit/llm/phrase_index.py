@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from scoutkit.llm.batches import NOT_ALPHANUMERIC, Words, lists, slices
 from scoutkit.session import fresh_dir, ship_package
@@ -35,7 +37,7 @@ def build_index(documents: DataFrame, key: str = "doc_id", text: str = "text") -
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, some in slices(batch.column(1), 8 << 20):
+            for at, some in slices(batch.column(1)):
                 words = Words(some, NOT_ALPHANUMERIC, lower=True)
                 hashes = words.hashes().view(np.int64)
                 position = np.arange(len(hashes)) + GAP * words.text_of()
@@ -100,10 +102,11 @@ def _find(phrases, some, terms, counts, begin, positions, slop, found) -> None:
         found[1].append(starts)
 
 
-def search_index(index: DataFrame, items: list[tuple[object, str]], window: int, slop: int, kind: str, item_kind: str) -> DataFrame:
+def search_index(index: DataFrame, items: list[tuple[object, str]], window: int, slop: int, kind: str, item_kind: DataType) -> DataFrame:
     """One row per document with its matches with the given items; see ``match_benchmark``."""
     phrases = index.sparkSession.sparkContext.broadcast(Phrases(items, window))
-    names = [key for key, _ in items]
+    names, item_type = [key for key, _ in items], to_arrow_type(item_kind)
+    item_kind = item_kind.simpleString()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = phrases.value
@@ -128,10 +131,6 @@ def search_index(index: DataFrame, items: list[tuple[object, str]], window: int,
                     keys, pa.array(n_words, pa.int64()), pa.array(hit_items, pa.list_(item_type)), pa.array(hit_spans, SPANS)],
                     ["key", "n_words", "items", "spans"])
 
-    from pyspark.sql.pandas.types import to_arrow_type
-    from pyspark.sql.types import _parse_datatype_string
-
-    item_type = to_arrow_type(_parse_datatype_string(item_kind))
     return index.mapInArrow(search, f"key {kind}, n_words bigint, items array<{item_kind}>, spans array<struct<start: int, end: int>>")
 
 
@@ -149,7 +148,7 @@ def match_benchmark(spark: SparkSession, documents: DataFrame, benchmark: DataFr
         raise ValueError(f"slop must be below {GAP}")
     path = fresh_dir(spark, "phrase-index")
     build_index(documents, key, text).write.parquet(path)
-    kind, item_kind = (t.schema[k].dataType.simpleString() for t, k in ((documents, key), (benchmark, item_key)))
+    kind, item_kind = documents.schema[key].dataType.simpleString(), benchmark.schema[item_key].dataType
     items, size = [], 0
     for row in benchmark.select(F.col(item_key), F.col(text)).toLocalIterator():
         items.append((row[0], row[1]))

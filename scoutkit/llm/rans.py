@@ -16,6 +16,7 @@ NULL and empty texts have only the end id. Rows with equal or NULL keys all stay
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +25,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from scoutkit.llm.batches import WordMemory, slices
-from scoutkit.llm.bpe import broadcast_file
+from scoutkit.llm.batches import slices
+from scoutkit.llm.bpe import Encoder, broadcast_file, byte_letters
 
 SEGMENT_IDS = 4 << 20
 BLOCK_IDS = 1 << 19
@@ -129,21 +131,16 @@ def unpack(table: bytes, blocks: list[dict]) -> np.ndarray:
     return np.concatenate(parts)
 
 
-class LibraryWords(WordMemory):
-    """Words encoded by the ``tokenizers`` library."""
+class LibraryWords(Encoder):
+    """Tokenizes each distinct piece of a word with the model of the ``tokenizers`` library."""
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        super().__init__(definition)
+        self.model, self.letters = self.library.model, dict(enumerate(byte_letters()))
 
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        if self.tokenizer.encode("b b", add_special_tokens=False).ids != 2 * self.tokenizer.encode("b", add_special_tokens=False).ids:
-            raise ValueError("needs a tokenizer that drops white space")
-
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        tokens = (self.model.tokenize(p.encode().decode("latin-1").translate(self.letters)) for p in pieces)
+        return [array("I", [t.id for t in ts]).tobytes() for ts in tokens]
 
 
 _WORDS: dict[str, LibraryWords] = {}
@@ -186,8 +183,6 @@ def write_token_file(spark: SparkSession, documents: DataFrame, tokenizer: str,
         T.StructField("part", T.IntegerType()), T.StructField("start", T.LongType()), T.StructField("size", T.LongType()),
         T.StructField("keys", T.ArrayType(kind)), T.StructField("sizes", T.ArrayType(T.IntegerType())),
         T.StructField("frequencies", T.BinaryType()), T.StructField("blocks", BLOCKS)])
-    from pyspark.sql.pandas.types import to_arrow_schema
-
     arrow = to_arrow_schema(schema)
     (documents.select(F.col(key).alias("key"), F.col(text).alias("text")).repartitionByRange("key").sortWithinPartitions("key")
      .mapInArrow(segments, schema).write.option("compression", "none").parquet(path))
@@ -204,8 +199,6 @@ def read_token_file(spark: SparkSession, path: str, key: str = "doc_id") -> Data
     offsets = parts.select("part", F.coalesce(F.sum("ids").over(so_far), F.lit(0)).alias("offset"))
     kind = stored.schema["keys"].dataType.elementType
     schema = T.StructType([T.StructField(key, kind), T.StructField("start", T.LongType()), T.StructField("ids", T.BinaryType())])
-    from pyspark.sql.pandas.types import to_arrow_schema
-
     arrow = to_arrow_schema(schema)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
