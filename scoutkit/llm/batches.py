@@ -87,11 +87,11 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:
+def lists(values: np.ndarray | pa.Array, sizes: np.ndarray, kind: pa.DataType | None) -> pa.Array:
     """An Arrow list column from the values of all rows and the number of values in each."""
     ends = np.zeros(len(sizes) + 1, np.int32)
     np.cumsum(sizes, out=ends[1:])
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values, kind))
+    return pa.ListArray.from_arrays(pa.array(ends), values if isinstance(values, pa.Array) else pa.array(values, kind))
 
 
 class WordMemory:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutkit.llm import bpe, phrase_index, rans, shuffle
+from scoutkit.llm import bpe, near_copies, passages, phrase_index, rans, shuffle
 from scoutkit.session import fresh_dir
 
 
@@ -52,3 +52,14 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     items = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(items, 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document when all repeated passages of 35 words go."""
+    found = passages.remove_repeated_passages(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, and whether it is the one to keep."""
+    return near_copies.near_copy_groups(table(spark, data_dir, "documents"))
