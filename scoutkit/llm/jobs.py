@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutkit.llm import bpe, near_copies, passages, phrase_index, rans, shuffle
+from scoutkit.llm import bpe, lines, near_copies, passages, phrase_index, rans, shuffle
 from scoutkit.session import fresh_dir
 
 
@@ -63,3 +63,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one to keep."""
     return near_copies.near_copy_groups(table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with each line kept only where it stands first, nearly equal lines included."""
+    return lines.drop_repeated_lines(table(spark, data_dir, "documents"))
