@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutkit.llm import bpe, lines, near_copies, passages, phrase_index, rans, shuffle
+from scoutkit.llm import bpe, lines, near_copies, passages, phrase_index, quality, rans, shuffle
 from scoutkit.session import fresh_dir
 
 
@@ -68,3 +68,18 @@ def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with each line kept only where it stands first, nearly equal lines included."""
     return lines.drop_repeated_lines(table(spark, data_dir, "documents"))
+
+
+def quality_model(spark: SparkSession, data_dir: str, held_out: Column) -> quality.Classifier:
+    """A classifier of ``labels.quality``, fitted to labelled documents that aren't held out."""
+    known = table(spark, data_dir, "labels").select("doc_id", "quality")
+    return quality.fit(table(spark, data_dir, "documents").filter(~held_out).select("doc_id", "text").join(known, "doc_id"), "text", "quality")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document; a quarter of them by their ids is held out from training."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
+    docs = table(spark, data_dir, "documents")
+    model = quality_model(spark, data_dir, held_out)
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.score(docs, model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
