@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutkit.llm import bpe, lines, near_copies, passages, phrase_index, quality, rans, shuffle
+from scoutkit.llm import bpe, lines, mixing, near_copies, passages, phrase_index, quality, rans, shuffle
 from scoutkit.session import fresh_dir
 
 
@@ -83,3 +83,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_model(spark, data_dir, held_out)
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.score(docs, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def text_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model of nine tenths of them, beside word frequencies alone."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
+    return mixing.score_texts(docs, ~held_out, group="lang").select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
