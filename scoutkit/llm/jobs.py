@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutkit.llm import bpe, lines, mixing, near_copies, passages, phrase_index, quality, rans, shuffle
+from scoutkit.llm import bpe, lines, mixing, near_copies, passages, phrase_index, quality, rans, shuffle, vectors
 from scoutkit.session import fresh_dir
 
 
@@ -91,3 +91,8 @@ def text_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
     return mixing.score_texts(docs, ~held_out, group="lang").select(
         "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of near-equal vectors with the same label, and the group they make, of every embedding."""
+    return vectors.link_vectors(table(spark, data_dir, "embeddings"))

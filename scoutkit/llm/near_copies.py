@@ -87,7 +87,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
 
 
 def near_copy_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
-    """One row per row of ``documents``: its key, ``group_id`` (the least key of its group) and ``kept`` (it has that key)."""
+    """One row per row of ``documents``: its key, ``group_id`` (the least key of its group) and ``kept`` (it has that key, or none)."""
     spark = documents.sparkSession
     ship_package(spark)
     body = F.coalesce(F.col(text), F.lit(""))
@@ -133,4 +133,4 @@ def near_copy_groups(documents: DataFrame, key: str = "doc_id", text: str = "tex
     named = (classes.select("_h1", "_h2", "id").join(found, classes["id"] == found["node"], "left")
              .select("_h1", "_h2", F.coalesce("component", "id").alias("group_id")))
     return (rows.select("_key", "_h1", "_h2").join(named, ["_h1", "_h2"])
-            .select(F.col("_key").alias(key), "group_id", F.coalesce(F.col("_key") == F.col("group_id"), F.lit(False)).alias("kept")))
+            .select(F.col("_key").alias(key), "group_id", F.coalesce(F.col("_key") == F.col("group_id"), F.lit(True)).alias("kept")))
