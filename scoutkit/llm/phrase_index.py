@@ -73,6 +73,7 @@ class Phrases:
 def find(phrases: Phrases, terms: np.ndarray, counts: np.ndarray, positions: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
     """All (phrase, position of its first word) in one block of the index."""
     found = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    counts = counts.astype(np.int64)
     begin = np.cumsum(counts) - counts
     for some in range(0, len(phrases.start) if len(terms) else 0, 1 << 17):
         _find(phrases, np.arange(some, min(some + (1 << 17), len(phrases.start))), terms, counts, begin, positions, slop, found)
