@@ -47,7 +47,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 class Words:
     """The words of a run of texts: where they lie, which text they are of, and a 64-bit hash of each.
 
-    ``first[i]:first[i + 1]`` are the words of text ``i``; ``start`` and ``end`` are byte offsets into ``data``.
+    ``first[i]:first[i + 1]`` are the words of text ``i``; ``start`` and ``end`` are byte offsets into ``data``, in which
+    text ``i`` takes ``bounds[i]:bounds[i + 1]``.
     """
 
     def __init__(self, texts: pa.Array, separators: np.ndarray, lower: bool = False):
@@ -56,7 +57,7 @@ class Words:
         self.data = np.frombuffer(data, np.uint8)[offsets[0]: offsets[-1]] if data else np.empty(0, np.uint8)
         if lower:
             self.data = _LOWER[self.data]
-        bounds = offsets - offsets[0]
+        self.bounds = bounds = offsets - offsets[0]
         inside = np.zeros(len(self.data) + 1, bool)
         inside[:-1] = ~separators[self.data]
         opens = inside.copy()

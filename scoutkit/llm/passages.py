@@ -19,18 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoutkit.llm.batches import WHITE_SPACE, Words, lists, mix, slices
+from scoutkit.llm.batches import WHITE_SPACE, Words, mix, slices
 from scoutkit.session import ship_package
 
 GROUP = 8
 _PLACE = (1 << 22) - 1  # a slice of texts has fewer words
 
 
-def chain_hashes(hashes: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
+def chain_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of each ``size`` consecutive word hashes, by doubling."""
     if len(hashes) < size:
         return np.empty(0, np.uint64)
-    whole, whole_size, part = None, 0, mix(hashes + np.uint64(seed))
+    whole, whole_size, part = None, 0, mix(hashes)
     width = 1
     while width <= size:
         if size & width:
@@ -107,7 +107,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, text: str =
     wanted = shared.groupBy(*ids).agg(F.collect_set(F.struct("first", "n", "minimiser")).alias("_wanted"))
 
     @F.arrow_udf("array<struct<first: int, minimiser: bigint, words: string>>")
-    def cut(bodies: pa.Array, wanted: pa.Array) -> pa.Array:
+    def cut(bodies: pa.Array, wanted: pa.Array, copies: pa.Array) -> pa.Array:
+        # the copies aren't needed here, but with them both joins read the same columns and so one shuffle of the texts
         out = []
         for at, some in slices(bodies):
             words = Words(some, WHITE_SPACE)
@@ -119,20 +120,14 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, text: str =
                             for r in runs])
         return pa.array(out, pa.list_(pa.struct([("first", pa.int32()), ("minimiser", pa.int64()), ("words", pa.string())])))
 
-    @F.arrow_udf("array<struct<a: bigint, b: bigint>>")
-    def fingerprints(strings: pa.Array) -> pa.Array:
-        out = []
-        for _, some in slices(strings):
-            words = Words(some, WHITE_SPACE)
-            hashes, text = words.hashes(), words.text_of()
-            inside = text[: len(text) - window + 1] == text[window - 1:]
-            both = [pa.array(chain_hashes(hashes, window, seed)[inside].view(np.int64)) for seed in (1, 2)]
-            out.append(lists(pa.StructArray.from_arrays(both, ["a", "b"]), np.diff(words.first) - window + 1, None))
-        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
-
-    strings = (texts.join(wanted, ids).select(*ids, F.explode(cut("_text", "_wanted")).alias("_run"))
+    strings = (texts.join(wanted, ids).select(*ids, F.explode(cut("_text", "_wanted", "_copies")).alias("_run"))
                .select(*ids, "_run.first", "_run.minimiser", "_run.words").repartition("minimiser"))
-    windows = strings.select(*ids, "first", "minimiser", F.posexplode(fingerprints("words")).alias("_place", "_print"))
+    # built-in functions keep the rows in their buckets, so that the windows are sorted where their strings arrived
+    words = strings.select(*ids, "first", "minimiser", F.split("words", "[\\t-\\r ]+").alias("_words"))
+    passage = lambda at: F.slice("_words", at, window)
+    prints = F.transform(F.sequence(F.lit(1), F.size("_words") - window + 1),
+                         lambda at: F.struct(F.xxhash64(passage(at)).alias("a"), F.xxhash64(F.lit(1), passage(at)).alias("b")))
+    windows = words.select(*ids, "first", "minimiser", F.posexplode(prints).alias("_place", "_print"))
     counted = windows.withColumn("_times", F.count(F.lit(1)).over(Window.partitionBy("minimiser", "_print.a", "_print.b")))
     # a minimiser's run has fewer windows than a long has bits
     repeated = (counted.filter("_times > 1").groupBy(*ids, "first").agg(F.bit_or(F.expr("shiftleft(1L, _place)")).alias("mask"))
@@ -162,5 +157,6 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, text: str =
                                                     ["n_words", "n_removed", "kept"]))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())]))
 
-    results = texts.join(repeated, ids, "left").select(*ids, strike("_text", "_copies", "_repeated").alias("_result"))
-    return rows.drop(text).join(results, ids).select("*", "_result.*").drop(*ids, "_result")
+    # keys meet their texts before the words are struck out, so that no text moves again
+    return (rows.drop(text).join(texts, ids).join(repeated, ids, "left").withColumn("_result", strike("_text", "_copies", "_repeated"))
+            .select("*", "_result.*").drop(*ids, "_text", "_copies", "_repeated", "_result"))

@@ -26,9 +26,7 @@ def features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """Pairs of text row and bucket, once for each occurrence: words, then pieces of each length."""
     words = Words(texts, WHITE_SPACE)
     data = np.where(WHITE_SPACE[words.data], 0x20, words.data).astype(np.uint32)
-    bounds = np.concatenate([words.start[words.first[:-1][np.diff(words.first) > 0]], [len(data)]])
-    with_words = np.flatnonzero(np.diff(words.first))
-    text = np.repeat(np.append(with_words[:1], with_words), np.diff(np.concatenate([[0], bounds])))
+    text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
     out = [(words.text_of(), (words.hashes() % np.uint64(BUCKETS)).astype(np.int64))]
     blank = data == 0x20
     rolled, inner = data * np.uint32(0x9E3779B1), np.ones(len(data), bool)
