@@ -17,8 +17,8 @@ def safe_div(num: Column, den: Column) -> Column:
 
 
 def clip(c: Column, lo: float, hi: float) -> Column:
-    """Clip into [lo, hi], keeping NULL as NULL (``least``/``greatest`` would not)."""
-    return F.when(c < lo, F.lit(lo)).when(c > hi, F.lit(hi)).otherwise(c)
+    """Clip into [lo, hi], keeping NULL and NaN as they are (Spark ranks NaN above every number)."""
+    return F.when(F.isnan(c), c).when(c < lo, F.lit(lo)).when(c > hi, F.lit(hi)).otherwise(c)
 
 
 def clamp_unit(c: Column) -> Column:

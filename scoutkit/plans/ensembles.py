@@ -78,7 +78,7 @@ def bootstrap_weights_job(spark: SparkSession, data_dir: str, seed: int = 0, rep
                           n_size: int | None = None) -> DataFrame:
     """Per replicate and training row, the number of times the row is drawn."""
     games, seeds = _inputs(spark, data_dir)
-    pairs = complete_rows(mu.training_pairs(games, seeds))
+    pairs = mu.training_pairs(games, seeds)
     return bootstrap_weights(pairs, seed, replicates, _rate(pairs, n_size))
 
 
@@ -115,7 +115,7 @@ def ensemble_cross_validation_job(spark: SparkSession, data_dir: str, k: int = 5
                                   replicates: int = 1000) -> DataFrame:
     """Per fold: fit R replicates on the other folds, vote on the fold, clipped log loss."""
     games, seeds = _inputs(spark, data_dir)
-    rows = kfold(complete_rows(mu.training_pairs(games, seeds)), k, seed).persist()
+    rows = complete_rows(kfold(mu.training_pairs(games, seeds), k, seed)).persist()
     models = collect_models(fit_ensemble(rows, replicates, seed, block_col="fold", complement=True))
     scored = score_rows(rows, FEATURES, models, block_col="fold", keep=["fold", TARGET], outputs=("vote",))
     return log_loss_by(scored, "fold", "vote", *VALIDATION_CLIP)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from scoutkit.operators.dedup import latest_per_key
 from scoutkit.plans.games import normalise_feed
+from scoutkit.plans.sensors import distinct_readings
 from scoutkit.session import fresh_dir
 from scoutkit.sources import curated
 from scoutkit.sources.readers import CSV_INPUT_OPTIONS, is_folder, path_exists, table_path
@@ -69,15 +70,19 @@ def start_game_ingest(spark: SparkSession, feed_paths: dict[str, str], table_dir
 
 
 def start_reading_ingest(spark: SparkSession, feed_path: str, table_dir: str, checkpoint_dir: str,
-                         lateness: str = "36 hours", files_per_trigger: int | None = None,
-                         available_now: bool = True):
-    """Start the readings ingest; duplicates of a reading within ``lateness`` are dropped."""
+                         files_per_trigger: int | None = None, available_now: bool = True):
+    """Start the readings ingest into a curated table.
+
+    Every reading is stored, however late it is; resent copies collapse when the table is read.
+    """
     stream = _feed_stream(spark, feed_path, SENSOR_READINGS, files_per_trigger)
-    deduped = stream.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["row_id"])
-    writer = deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir) \
-        .outputMode("append")
+
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        curated.append_batch(batch.dropDuplicates(["row_id"]), table_dir, f"epoch{epoch_id:09d}")
+
+    writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(table_dir)
+    return writer.start()
 
 
 def stream_game_results(spark: SparkSession, data_dir: str, table_dir: str | None = None,
@@ -101,4 +106,4 @@ def stream_sensor_readings(spark: SparkSession, data_dir: str, table_dir: str |
     checkpoint_dir = checkpoint_dir or os.path.join(root, "checkpoint")
     query = start_reading_ingest(spark, table_path(data_dir, "sensor_readings"), table_dir, checkpoint_dir)
     query.awaitTermination()
-    return spark.read.schema(SENSOR_READINGS).parquet(table_dir)
+    return distinct_readings(curated.read_all_versions(spark, table_dir, SENSOR_READINGS))

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 
 from scoutkit.plans import games, sensors
 from scoutkit.sources.curated import read_resolved
+from scoutkit.sources import curated
 from scoutkit.streaming import feeds
 
 
@@ -57,7 +58,7 @@ def test_reading_stream_survives_restart(spark, sf001, tmp_path):
     feeds.start_reading_ingest(spark, feed, table, ckpt, files_per_trigger=1).awaitTermination()
     _stage(cut, feed, 4)
     feeds.start_reading_ingest(spark, feed, table, ckpt, files_per_trigger=1).awaitTermination()
-    got = spark.read.parquet(table)
+    got = sensors.distinct_readings(curated.read_all_versions(spark, table)).persist()
     want = sensors.distinct_readings(spark.read.parquet(os.path.join(sf001, "sensor_readings.parquet")))
     assert got.count() == want.count()
     assert got.select(*want.columns).exceptAll(want).count() == 0
