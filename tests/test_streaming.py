@@ -80,8 +80,8 @@ def test_reading_stream_reads_text_feeds(spark, sf0001, tmp_path):
     os.makedirs(text_dir)
     write_text_table(spark.read.parquet(os.path.join(sf0001, "sensor_readings.parquet")),
                      os.path.join(text_dir, "sensor_readings.csv"))
-    from_text = feeds.stream_sensor_readings(spark, text_dir)
-    from_parquet = feeds.stream_sensor_readings(spark, sf0001)
+    from_text = feeds.stream_sensor_readings(spark, text_dir).persist()
+    from_parquet = feeds.stream_sensor_readings(spark, sf0001).persist()
     assert from_text.count() == from_parquet.count() > 0
     assert from_text.exceptAll(from_parquet).isEmpty()
     assert from_parquet.exceptAll(from_text).isEmpty()
