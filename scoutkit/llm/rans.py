@@ -8,7 +8,7 @@ order of the documents. A segment has
 * blocks that are decoded independently. A block deals its ids out to ``LANES`` interleaved
   coder states which share one stream of 32-bit words. ``SECTIONS`` checkpoints per block hold
   all states and the place in the stream, so that sections are decoded side by side.
-* a CRC-32 of each block's ids, checked on reading.
+* a CRC-32 of each block's ids, checked on reading, as is that each section ends in the states the next starts from.
 
 NULL and empty texts have only the end id. Rows with equal or NULL keys all stay; NULLs come first.
 """
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from scoutkit.llm.batches import slices
-from scoutkit.llm.bpe import Encoder, broadcast_file, byte_letters
+from scoutkit.llm.bpe import WordSplitter, broadcast_file, byte_letters
 
 SEGMENT_IDS = 4 << 20
 BLOCK_IDS = 1 << 19
@@ -109,6 +109,8 @@ def unpack(table: bytes, blocks: list[dict]) -> np.ndarray:
     ends = np.cumsum([len(b["words"]) // 4 for b in blocks])
     place = np.concatenate([np.frombuffer(b["places"], "<u4") + e - len(b["words"]) // 4 for b, e in zip(blocks, ends)]).astype(np.int64)
     state = np.concatenate([np.frombuffer(b["states"], "<u8") for b in blocks]).reshape(-1, LANES)
+    last = np.roll(state.reshape(len(blocks), SECTIONS, LANES), -1, 1)
+    last[:, -1] = LOWEST
     each = blocks[0]["size"]
     section = -(-each // (LANES * SECTIONS))
     found = np.empty((section, *state.shape), np.uint32)
@@ -123,15 +125,16 @@ def unpack(table: bytes, blocks: list[dict]) -> np.ndarray:
         word = stream[np.minimum(place[:, None] + after - 1, len(stream) - 1)]
         state = np.where(empty, state << np.uint64(32) | word, state)
         place += after[:, -1]
+    sound = (state.reshape(last.shape) == last).all((1, 2))
     found = used[found.transpose(1, 0, 2).reshape(len(blocks), -1)]
     parts = [row[: b["size"]] for row, b in zip(found, blocks)]
     for i, (ids, b) in enumerate(zip(parts, blocks)):
-        if zlib.crc32(ids.astype("<u4").tobytes()) != b["crc32"]:
+        if not sound[i] or zlib.crc32(ids.astype("<u4").tobytes()) != b["crc32"]:
             raise ValueError(f"block {i} of a token file is damaged")
     return np.concatenate(parts)
 
 
-class LibraryWords(Encoder):
+class LibraryWords(WordSplitter):
     """Tokenizes each distinct piece of a word with the model of the ``tokenizers`` library."""
 
     def __init__(self, definition: str):
