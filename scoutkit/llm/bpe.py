@@ -76,58 +76,28 @@ class IntTable:
         return out.reshape(shape)
 
 
-class Encoder(WordMemory):
-    """Encodes words as the tokenizer file says; see the module's text."""
+class WordSplitter(WordMemory):
+    """Splits words into pieces as the tokenizer file says; subclasses say how pieces are encoded."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         super().__init__()
-        spec = json.loads(definition)
-        model = spec["model"]
+        self.spec = json.loads(definition)
+        model = self.spec["model"]
         self.suffix = model.get("end_of_word_suffix")
         self.library = Tokenizer.from_str(definition)
         if model["type"] != "BPE" or not self.suffix or self.library.pre_tokenizer.pre_tokenize_str("a b")[-1][0] != "b":
             raise ValueError("needs a BPE tokenizer that marks word ends and drops white space")
-        vocab = model["vocab"]
-        merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.special = {t["content"]: t["id"] for t in self.spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.unusual = re.compile("|".join([r"\s", *map(re.escape, self.special)]))
-        self.size = 1 + max(chain(vocab.values(), self.special.values()))
-
-        # tokens are numbered in the order of their merges within this class; `ids` has the file's ids
-        made = {a + b for a, b in merges}
-        names = [t for t in vocab if t not in made] + list(dict.fromkeys(a + b for a, b in merges))
-        number = {t: i for i, t in enumerate(names)}
-        self.ids = np.array([vocab[t] for t in names], np.uint32)
-        self.left, self.right = np.full(len(names), -1), np.full(len(names), -1)
-        pairs = {}
-        for a, b in merges:
-            a, b, whole = number[a], number[b], number[a + b]
-            if self.left[whole] < 0:
-                self.left[whole], self.right[whole] = a, b
-                pairs[a << 32 | b] = whole
-        self.merged = IntTable(pairs)
-        letters = byte_letters()
-        self.inner = np.array([number[c] for c in letters])
-        self.last = np.array([number[c + self.suffix] for c in letters])
-        leaves, steps, self.token_at = {}, {}, [-1]
-        for i, t in enumerate(names):  # the tokens as paths of symbols from a root
-            a = self.left[i]
-            leaves[i] = (i,) if a < 0 else leaves[a] + leaves[self.right[i]]
-            node = 0
-            for symbol in leaves[i]:
-                key = node << 32 | symbol
-                if key not in steps:
-                    steps[key] = len(self.token_at)
-                    self.token_at.append(-1)
-                node = steps[key]
-            self.token_at[node] = i
-        self.step, self.token_at = IntTable(steps), np.array(self.token_at)
+        self.size = 1 + max(chain(model["vocab"].values(), self.special.values()))
         self.latin = self._split(["A\u00c9\u00df,"]) == [["a\u00e9\u00df", ","]]
 
-    # words to pieces -------------------------------------------------------------------------
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The file's ids of each piece, as little-endian 32-bit integers."""
+        raise NotImplementedError
 
     def pieces(self, words: list[str]) -> list[tuple[str | int, ...]]:
         """The pre-tokenizer's pieces of each word; special tokens as their ids.
@@ -165,7 +135,52 @@ class Encoder(WordMemory):
             out[i].append(text[a:b])
         return out
 
-    # pieces to tokens ------------------------------------------------------------------------
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        split = self.pieces(words)
+        distinct = set(chain.from_iterable(split))
+        ids = {p: p.to_bytes(4, "little") for p in distinct if isinstance(p, int)}
+        distinct = list(distinct - ids.keys())
+        ids.update(zip(distinct, self.encode_pieces(distinct) if distinct else []))
+        return [ids[ps[0]] if len(ps) == 1 else b"".join([ids[p] for p in ps]) for ps in split]
+
+
+class Encoder(WordSplitter):
+    """Encodes pieces by proposing tokens and verifying them; see the module's text."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        vocab = self.spec["model"]["vocab"]
+        merges = [m if isinstance(m, list) else m.split(" ") for m in self.spec["model"]["merges"]]
+
+        # tokens are numbered in the order of their merges within this class; `ids` has the file's ids
+        made = {a + b for a, b in merges}
+        names = [t for t in vocab if t not in made] + list(dict.fromkeys(a + b for a, b in merges))
+        number = {t: i for i, t in enumerate(names)}
+        self.ids = np.array([vocab[t] for t in names], np.uint32)
+        self.left, self.right = np.full(len(names), -1), np.full(len(names), -1)
+        pairs = {}
+        for a, b in merges:
+            a, b, whole = number[a], number[b], number[a + b]
+            if self.left[whole] < 0:
+                self.left[whole], self.right[whole] = a, b
+                pairs[a << 32 | b] = whole
+        self.merged = IntTable(pairs)
+        letters = byte_letters()
+        self.inner = np.array([number[c] for c in letters])
+        self.last = np.array([number[c + self.suffix] for c in letters])
+        leaves, steps, self.token_at = {}, {}, [-1]
+        for i, t in enumerate(names):  # the tokens as paths of symbols from a root
+            a = self.left[i]
+            leaves[i] = (i,) if a < 0 else leaves[a] + leaves[self.right[i]]
+            node = 0
+            for symbol in leaves[i]:
+                key = node << 32 | symbol
+                if key not in steps:
+                    steps[key] = len(self.token_at)
+                    self.token_at.append(-1)
+                node = steps[key]
+            self.token_at[node] = i
+        self.step, self.token_at = IntTable(steps), np.array(self.token_at)
 
     def longest_match(self, symbols: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Greedy tokens of the pieces ``symbols[start:end]``: (piece, token) in order."""
@@ -251,7 +266,6 @@ class Encoder(WordMemory):
         return [s for s in symbols if s >= 0]
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """The file's ids of each piece, as little-endian 32-bit integers."""
         data = np.frombuffer("\n".join([*pieces, ""]).encode(), np.uint8)
         end = np.flatnonzero(data == 10)
         start = np.concatenate([[0], end[:-1] + 1])
@@ -281,14 +295,6 @@ class Encoder(WordMemory):
         cut = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(pieces))) * 4]).tolist()
         return [data[a:b] for a, b in zip(cut, cut[1:])]
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        split = self.pieces(words)
-        distinct = set(chain.from_iterable(split))
-        ids = {p: p.to_bytes(4, "little") for p in distinct if isinstance(p, int)}
-        distinct = list(distinct - ids.keys())
-        ids.update(zip(distinct, self.encode_pieces(distinct) if distinct else []))
-        return [ids[ps[0]] if len(ps) == 1 else b"".join([ids[p] for p in ps]) for ps in split]
-
 
 _ENCODERS: dict[int, Encoder] = {}
 
