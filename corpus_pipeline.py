@@ -20,8 +20,7 @@ LEAST_QUALITY = 0.5
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a classifier of the quality labels rejects."""
-    labelled = docs.select("doc_id", "text").join(table(spark, sf_dir, "labels").select("doc_id", "quality"), "doc_id")
-    model = quality.fit(labelled, "text", "quality")
+    model = quality.fit(docs, table(spark, sf_dir, "labels"))
     return docs.withColumn("_score", quality.score(docs, model, F.col("text"))).filter(F.col("_score") >= LEAST_QUALITY).drop("_score")
 
 

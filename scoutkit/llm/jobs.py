@@ -72,8 +72,7 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 
 def quality_model(spark: SparkSession, data_dir: str, held_out: Column) -> quality.Classifier:
     """A classifier of ``labels.quality``, fitted to labelled documents that aren't held out."""
-    known = table(spark, data_dir, "labels").select("doc_id", "quality")
-    return quality.fit(table(spark, data_dir, "documents").filter(~held_out).select("doc_id", "text").join(known, "doc_id"), "text", "quality")
+    return quality.fit(table(spark, data_dir, "documents").filter(~held_out), table(spark, data_dir, "labels"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,9 +82,12 @@ def train(rows: list[tuple[int, np.ndarray, np.ndarray]], epochs: int = 6, rate:
     return Classifier(vectors @ (layer[:, 1] - layer[:, 0]), bias[1] - bias[0])
 
 
-def fit(labelled: DataFrame, text: str, label: str, sample_rows: int = 4000) -> Classifier:
-    """Train on ``sample_rows`` labelled texts at most, picked by a hash of the text; labels are 0 and 1."""
-    ship_package(labelled.sparkSession)
+def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", sample_rows: int = 4000) -> Classifier:
+    """Train on ``sample_rows`` labelled texts at most, picked by a hash of the text; labels are 0 and 1.
+
+    Only hashes meet the labels; the texts of the sample, which is small, are then looked up. Equal texts count once.
+    """
+    ship_package(documents.sparkSession)
 
     @F.arrow_udf("struct<buckets: array<int>, shares: array<float>>")
     def count(texts: pa.Array) -> pa.Array:
@@ -98,9 +101,11 @@ def fit(labelled: DataFrame, text: str, label: str, sample_rows: int = 4000) ->
                                                    lists(share.astype(np.float32), sizes, pa.float32())], ["buckets", "shares"]))
         return pa.concat_arrays(out) if out else pa.array([], pa.struct([("buckets", pa.list_(pa.int32())), ("shares", pa.list_(pa.float32()))]))
 
-    picked = (labelled.filter(F.col(label).isin(0, 1)).select(F.col(label).cast("int").alias("label"), F.col(text).alias("text"), F.xxhash64(text).alias("_at"))
-              .orderBy("_at").limit(sample_rows))
-    found = picked.select("label", count("text").alias("found")).select("label", "found.*").toArrow()
+    texts = documents.select(F.col(key).alias("_key"), F.col(text).alias("_text"), F.xxhash64(text).alias("_at"))
+    known = labels.filter(F.col(label).isin(0, 1)).select(F.col(key).alias("_key"), F.col(label).cast("int").alias("label"))
+    picked = texts.select("_key", "_at").join(known, "_key").select("_at", "label").distinct().orderBy("_at", "label").limit(sample_rows)
+    sample = texts.select("_at", "_text").join(F.broadcast(picked), "_at").dropDuplicates(["_at", "label"]).orderBy("_at", "label")
+    found = sample.select("label", count("_text").alias("found")).select("label", "found.*").toArrow()
     rows = [(y, b.values.to_numpy(), s.values.to_numpy()) for y, b, s in zip(found["label"].to_pylist(), found["buckets"], found["shares"])]
     return train(rows)
 
