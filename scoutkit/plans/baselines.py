@@ -40,6 +40,20 @@ def seed_margin_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_fit(seeded_tourney_rows(spark, data_dir))
 
 
+def seed_margin_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seed line's margin beside the true margin of every game it was fitted on.
+
+    Where all games share one seed difference, the line is flat at their mean margin.
+    """
+    rows = seeded_tourney_rows(spark, data_dir)
+    # the fitted line is two numbers: fetch them once and use them as literals
+    fit = rows.agg(F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("slope"),
+                   F.coalesce(F.regr_intercept("y", "x"), F.avg("y")).alias("intercept")).first()
+    prediction = F.lit(fit["intercept"]).cast("double") + F.lit(fit["slope"]) * F.col("x")
+    return rows.select("game_id", F.col("x").cast("int").alias("SeedDiff"), F.col("y").cast("int").alias("ScoreDiff"),
+                       prediction.alias("prediction"))
+
+
 def fit_diagnostics_job(spark: SparkSession, data_dir: str, width: int = 5) -> DataFrame:
     """Two-way counts of seed difference against winning margin in bins of ``width``."""
     rows = seeded_tourney_rows(spark, data_dir)

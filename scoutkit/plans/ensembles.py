@@ -52,11 +52,14 @@ def fit_ensemble(pairs: DataFrame, replicates: int, seed: int, lam: float | dict
 
 
 def log_loss_by(scored: DataFrame, group: str, prob: str = "vote", lo: float = 0.02, hi: float = 0.98) -> DataFrame:
-    """n_rows and mean clipped binary log loss per group, truth y = (ScoreDiff > 0)."""
+    """n_rows and mean clipped binary log loss per group, truth y = (ScoreDiff > 0).
+
+    Rows without a probability (a feature was NULL) count in neither.
+    """
     y = (F.col(TARGET) > 0).cast("double")
     p = clip(F.col(prob), lo, hi)
-    return (scored.groupBy(col(group))
-                  .agg(F.count(F.lit(1)).alias("n_rows"), F.avg(binary_log_loss_term(y, p)).alias("log_loss")))
+    loss = F.when(F.col(prob).isNotNull(), binary_log_loss_term(y, p))
+    return scored.groupBy(col(group)).agg(F.count(loss).alias("n_rows"), F.avg(loss).alias("log_loss"))
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -96,12 +99,12 @@ def shuffle_training_rows_job(spark: SparkSession, data_dir: str, seed: int = 0)
 
 
 def bootstrap_ensemble_job(spark: SparkSession, data_dir: str, seed: int = 0, replicates: int = 1000,
-                           n_size: int | None = None) -> DataFrame:
-    """One least-squares model per bootstrap replicate, scored on its out-of-bag games."""
+                           n_size: int | None = None, alpha: float = 0.0) -> DataFrame:
+    """One least-squares model (ridge with ``alpha``) per bootstrap replicate, scored on its out-of-bag games."""
     games, seeds = _inputs(spark, data_dir)
     pairs = complete_rows(mu.training_pairs(games, seeds)).persist()
     lam = _rate(pairs, n_size)
-    models = collect_models(fit_ensemble(pairs, replicates, seed, lam))
+    models = collect_models(fit_ensemble(pairs, replicates, seed, lam, alpha=alpha))
     sums = out_of_bag_sums(pairs, FEATURES, TARGET, models, replicates, seed, lam, lo=VALIDATION_CLIP[0],
                            hi=VALIDATION_CLIP[1])
     tot = sums.groupBy("rep").agg(*[F.sum(c).alias(c) for c in ["n", "ll", "sse", "sy", "syy"]])
@@ -112,11 +115,11 @@ def bootstrap_ensemble_job(spark: SparkSession, data_dir: str, seed: int = 0, re
 
 
 def ensemble_cross_validation_job(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 0,
-                                  replicates: int = 1000) -> DataFrame:
-    """Per fold: fit R replicates on the other folds, vote on the fold, clipped log loss."""
+                                  replicates: int = 1000, alpha: float = 0.0) -> DataFrame:
+    """Per fold: fit R replicates (ridge with ``alpha``) on the other folds, vote on the fold, clipped log loss."""
     games, seeds = _inputs(spark, data_dir)
     rows = complete_rows(kfold(mu.training_pairs(games, seeds), k, seed)).persist()
-    models = collect_models(fit_ensemble(rows, replicates, seed, block_col="fold", complement=True))
+    models = collect_models(fit_ensemble(rows, replicates, seed, block_col="fold", complement=True, alpha=alpha))
     scored = score_rows(rows, FEATURES, models, block_col="fold", keep=["fold", TARGET], outputs=("vote",))
     return log_loss_by(scored, "fold", "vote", *VALIDATION_CLIP)
 
@@ -170,7 +173,8 @@ def _pairs_for(games: DataFrame, seeds: DataFrame, profiles: DataFrame) -> DataF
 
 
 def backtest_votes(spark: SparkSession, data_dir: str, years, seed: int, replicates: int,
-                   n_size: int | None, trail: int, keep: list[str], include_test_season: bool = False) -> DataFrame:
+                   n_size: int | None, trail: int, keep: list[str], include_test_season: bool = False,
+                   alpha: float = 0.0) -> DataFrame:
     """Vote share of every held-out game row, from the ensemble of its year.
 
     All years' replicates are fitted in one pass over the fanned-out history
@@ -185,22 +189,22 @@ def backtest_votes(spark: SparkSession, data_dir: str, years, seed: int, replica
         # one count per backtest year: as many rows as years asked for
         counts = train.groupBy("year").count().collect()
         lam = {r["year"]: float(n_size) / r["count"] for r in counts}
-    models = collect_models(fit_ensemble(train, replicates, seed, lam, block_col="year"))
+    models = collect_models(fit_ensemble(train, replicates, seed, lam, block_col="year", alpha=alpha))
     return score_rows(test, FEATURES, models, block_col="year", keep=keep, outputs=("vote",))
 
 
 def season_backtest_job(spark: SparkSession, data_dir: str, years=(2014, 2015, 2016, 2017), seed: int = 0,
                         replicates: int = 1000, n_size: int | None = None, trail: int = 5,
-                        include_test_season: bool = False) -> DataFrame:
-    """Per held-out season: fit on earlier seasons only, vote on every game of the season."""
+                        include_test_season: bool = False, alpha: float = 0.0) -> DataFrame:
+    """Per held-out season: fit (ridge with ``alpha``) on earlier seasons only, vote on every game of the season."""
     scored = backtest_votes(spark, data_dir, years, seed, replicates, n_size, trail, keep=["year", TARGET],
-                            include_test_season=include_test_season)
+                            include_test_season=include_test_season, alpha=alpha)
     return log_loss_by(scored, "year", "vote", *VALIDATION_CLIP)
 
 
 def backtest_predictions_job(spark: SparkSession, data_dir: str, years=(2014, 2015, 2016, 2017), seed: int = 0,
                              replicates: int = 1000, n_size: int | None = None, trail: int = 5,
-                             include_test_season: bool = False) -> DataFrame:
+                             include_test_season: bool = False, alpha: float = 0.0) -> DataFrame:
     """Per backtest year and held-out game row (both mirrored sides): the truth and
     the vote share of the ensemble trained on earlier seasons, raw and clipped to
     the validation range. The rows a calibration plot or a per-game error table
@@ -208,7 +212,7 @@ def backtest_predictions_job(spark: SparkSession, data_dir: str, years=(2014, 20
     """
     scored = backtest_votes(spark, data_dir, years, seed, replicates, n_size, trail,
                             keep=["year", "game_id", "side", "Team1", "Team2", TARGET],
-                            include_test_season=include_test_season)
+                            include_test_season=include_test_season, alpha=alpha)
     return scored.select("year", "game_id", "side", "Team1", "Team2", TARGET,
                          (F.col(TARGET) > 0).cast("int").alias("win"), "vote",
                          clip(F.col("vote"), *VALIDATION_CLIP).alias("Pred"))

@@ -232,6 +232,12 @@ SEED_MARGIN_FIT = (f"WITH {_SEEDED_TOURNEY}\n"
                    "SELECT CAST(regr_slope(y, x) AS DOUBLE) AS slope, CAST(regr_intercept(y, x) AS DOUBLE) AS intercept, "
                    "CAST(count(*) AS BIGINT) AS n_games FROM fit_rows")
 
+SEED_MARGIN_PREDICTIONS = (
+    f"WITH {_SEEDED_TOURNEY},\n"
+    "line AS (SELECT regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept FROM fit_rows)\n"
+    "SELECT game_id, CAST(x AS INTEGER) AS SeedDiff, CAST(y AS INTEGER) AS ScoreDiff, "
+    "CAST(intercept + slope * x AS DOUBLE) AS prediction FROM fit_rows, line")
+
 FIT_DIAGNOSTICS = (f"WITH {_SEEDED_TOURNEY}\n"
                    "SELECT CAST(x AS INTEGER) AS SeedDiff, CAST(5 * floor(y / 5.0e0) AS INTEGER) AS margin_bin, "
                    "CAST(count(*) AS BIGINT) AS games FROM fit_rows GROUP BY 1, 2")

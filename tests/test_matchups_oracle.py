@@ -34,6 +34,7 @@ def test_job_matches_reference_sql(spark, sf001, duck, name, job, sql):
 
 BASELINE_CASES = [
     ("seed_margin_fit", baselines.seed_margin_fit_job, matchups_sql.SEED_MARGIN_FIT),
+    ("seed_margin_predictions", baselines.seed_margin_predictions_job, matchups_sql.SEED_MARGIN_PREDICTIONS),
     ("fit_diagnostics", baselines.fit_diagnostics_job, matchups_sql.FIT_DIAGNOSTICS),
     ("seed_baseline", baselines.seed_baseline_job, matchups_sql.SEED_BASELINE),
     ("game_log_loss", baselines.game_log_loss_job, matchups_sql.GAME_LOG_LOSS),

@@ -174,3 +174,16 @@ def test_sensor_summary_skips_nothing(spark, sf001):
     summary = sensors.series_summary_job(spark, sf001)
     n = spark.read.parquet(f"{sf001}/sensor_readings.parquet").select("series_id").distinct().count()
     assert summary.count() == n
+
+
+def test_small_bootstrap_draws_leave_unfitted_replicates_without_losses(spark, sf001):
+    found = ensembles.bootstrap_ensemble_job(spark, sf001, replicates=20, n_size=1).collect()
+    assert sorted(r["rep"] for r in found) == list(range(1, 21))
+    assert any(r["oob_log_loss"] is None for r in found) and any(r["oob_log_loss"] is not None for r in found)
+
+
+def test_a_strong_ridge_penalty_changes_the_votes(spark, sf001):
+    plain, ridge = ({r["fold"]: r for r in ensembles.ensemble_cross_validation_job(spark, sf001, replicates=20, alpha=a).collect()}
+                    for a in (0.0, 1e6))
+    assert {f: r["n_rows"] for f, r in plain.items()} == {f: r["n_rows"] for f, r in ridge.items()}
+    assert any(plain[f]["log_loss"] != ridge[f]["log_loss"] for f in plain)
