@@ -7,15 +7,18 @@ documents agree in a sketch if they share these shingles and their order. Docume
 texts and stays within a band about the diagonal. They are near copies if the chain holds 0.8 or more of all
 shingles of both. Groups are what such links connect.
 
-In a group that agrees in a sketch, documents are compared with three leaders picked at random, not each with
-each. Documents with equal texts form one class and are compared once. NULL counts as the empty text. Texts
-of fewer than five words have only equal ones as copies. Rows with one key count as one document.
+Documents that agree in a sketch are first compared with three leaders picked at random, which connects most
+copies at little cost. Copies can be closer to their original than to each other, so all pairs of a sketch that
+these links leave unconnected are then compared too, in tiles of at most about ``TILE`` by ``TILE`` documents.
+Only comparisons that can't change a group are left out.
+
+Documents with equal texts form one class and are compared once. NULL counts as the empty text. Texts of fewer
+than five words have only equal ones as copies. Rows with one key count as one document.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,8 @@ SHINGLE = 5
 SKETCHES = 10
 PICKED = 3
 LEADERS = 3
+TILE = 1000
+TILE_BYTES = 8 << 20
 _PLACE = np.uint64((1 << 22) - 1)
 _NONE = np.uint64(2**64 - 1)
 
@@ -86,6 +91,37 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return shared / (len(a) + len(b) - shared)
 
 
+def shingles_of(texts: pa.Array) -> list[np.ndarray]:
+    """The labelled shingles of each text."""
+    out = []
+    for _, some in slices(texts):
+        shingles, counts = labelled_shingles(Words(some, WHITE_SPACE))
+        out.extend(np.split(shingles, np.cumsum(counts)[:-1]))
+    return out
+
+
+def missing_links(shingles: list[np.ndarray], root: np.ndarray, part: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Links that connect all near copies among some documents, given the roots that earlier links lead to.
+
+    Documents of different parts are compared, or all if there is one part. Shingles are counted in 256 bins; the
+    counts of two texts differ by no more than the texts do, so pairs whose counts are too far apart have no link.
+    """
+    root, size = root.copy(), np.array([len(s) for s in shingles])
+    bins = np.stack([np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=256) for s in shingles]).astype(np.int32)
+    across, links = (part != part[0]).any(), []
+    for i in range(len(shingles)):
+        other = np.flatnonzero(root[i + 1:] != root[i]) + i + 1
+        if across:
+            other = other[part[other] != part[i]]
+        other = other[np.minimum(size[other], size[i]) >= least * np.maximum(size[other], size[i])]
+        apart = np.abs(bins[other] - bins[i]).sum(1)
+        for j in other[apart <= (1 - least) / (1 + least) * (size[other] + size[i]) + 1e-6].tolist():
+            if root[j] != root[i] and aligned_similarity(shingles[i], shingles[j], least) >= least:
+                root[root == root[j]] = root[i]
+                links.append((i, j))
+    return links
+
+
 def near_copy_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """One row per row of ``documents``: its key, ``group_id`` (the least key of its group) and ``kept`` (it has that key, or none)."""
     spark = documents.sparkSession
@@ -102,7 +138,7 @@ def near_copy_groups(documents: DataFrame, key: str = "doc_id", text: str = "tex
         return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int64()))
 
     path = fresh_dir(spark, "sketches")
-    (rows.withColumn("sketches", sketches("_text")).groupBy("_h1", "_h2").agg(F.min("_key").alias("id"), F.first("sketches").alias("sketches"))
+    (rows.withColumn("sketches", sketches("_text")).groupBy("_h1", "_h2").agg(F.min("_key").alias("id"), F.first("sketches").alias("sketches"), F.first(F.octet_length("_text")).alias("bytes"))
      .write.parquet(path))
     classes = spark.read.parquet(path)
 
@@ -117,20 +153,41 @@ def near_copy_groups(documents: DataFrame, key: str = "doc_id", text: str = "tex
 
     @F.arrow_udf("double")
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        sides = []
-        for texts in (left, right):
-            sides.append([])
-            for _, some in slices(texts):
-                shingles, counts = labelled_shingles(Words(some, WHITE_SPACE))
-                sides[-1].extend(np.split(shingles, np.cumsum(counts)[:-1]))
-        return pa.array([aligned_similarity(a, b, similarity) for a, b in zip(*sides)], pa.float64())
-
-    named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = rows.join(classes.join(named, "id", "left_semi").select(F.col("id").alias("_key")), "_key", "left_semi").select(F.col("_key").alias("id"), "_text").dropDuplicates(["id"])
+        return pa.array([aligned_similarity(a, b, similarity) for a, b in zip(shingles_of(left), shingles_of(right))], pa.float64())
+
+    named = pairs.select(F.col("a").alias("_key")).union(pairs.select("b")).distinct()
+    path = fresh_dir(spark, "paired-texts")
+    rows.join(named, "_key", "left_semi").select(F.col("_key").alias("id"), "_text").dropDuplicates(["id"]).write.parquet(path)
+    texts = spark.read.parquet(path)
     links = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
              .select("a", "b", compare("text_a", "text_b").alias("similarity")).filter(F.col("similarity") >= similarity))
     found = connected_components(links, "a", "b")
+    path = fresh_dir(spark, "missing-links")
+    _links_in_tiles(classes, found, texts, similarity, documents.schema[key].dataType.simpleString()).write.parquet(path)
+    found = connected_components(found.toDF("a", "b").union(spark.read.parquet(path)), "a", "b")
     named = (classes.select("_h1", "_h2", "id").join(found, classes["id"] == found["node"], "left")
              .select("_h1", "_h2", F.coalesce("component", "id").alias("group_id")))
     return (rows.select("_key", "_h1", "_h2").join(named, ["_h1", "_h2"])
             .select(F.col("_key").alias(key), "group_id", F.coalesce(F.col("_key") == F.col("group_id"), F.lit(True)).alias("kept")))
+
+
+def _links_in_tiles(classes: DataFrame, found: DataFrame, texts: DataFrame, similarity: float, kind: str) -> DataFrame:
+    """Links between documents that agree in a sketch and aren't in one component of ``found``."""
+    placed = (classes.filter("id is not null").join(found, F.col("id") == F.col("node"), "left")
+              .select("id", F.coalesce("component", "id").alias("root"), "bytes", F.explode("sketches").alias("sketch")))
+    members = [F.bit_xor(F.xxhash64(F.lit(i), "id")).alias(f"_m{i}") for i in range(2)]
+    # two members were compared as leaders; sketches with the same members need one comparison
+    unsettled = (placed.groupBy("sketch").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"), F.min("root").alias("low"), F.max("root").alias("high"), *members)
+                 .filter("n > 2 and low != high").groupBy("n", "bytes", "_m0", "_m1").agg(F.min("sketch").alias("sketch"))
+                 .select("sketch", F.ceil(F.greatest(F.col("n") / TILE, F.col("bytes") / TILE_BYTES)).alias("parts")))
+    dealt = (placed.drop("bytes").join(unsettled, "sketch").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+             .select("sketch", F.least("part", "other").alias("row"), F.greatest("part", "other").alias("column"), "part", "id", "root"))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        root = tile["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+        links = missing_links(shingles_of(tile["_text"].combine_chunks()), root, tile["part"].to_numpy(), similarity)
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": tile["id"].take(pa.array(a)), "b": tile["id"].take(pa.array(b))})
+
+    return dealt.join(texts, "id").groupBy("sketch", "row", "column").applyInArrow(compare, f"a {kind}, b {kind}")

@@ -56,6 +56,19 @@ def test_near_copies_share_a_group(spark):
     assert all(found[i] == (i, True) for i in range(5, len(texts)))
 
 
+def test_copies_closer_to_their_original_than_to_each_other_share_a_group(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "TILE", 100)
+    original = prose(20, 200).split(" ")
+    texts = [" ".join(original)]
+    for i in range(300):
+        words = list(original)
+        for place in np.random.default_rng(i).choice(np.arange(5, 195, 10), 4, replace=False):
+            words[place] = f"edit{i}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame([((i * 7) % 301, t, None, None, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    assert {r["group_id"] for r in near_copies.near_copy_groups(docs).collect()} == {0}
+
+
 def test_a_chain_of_links_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (None, 3)], "a bigint, b bigint")
     found = {r["node"]: r["component"] for r in connected_components(edges, "a", "b").collect()}
