@@ -1,8 +1,8 @@
 """Removing repeated and nearly repeated lines from a corpus, with DataFrame operations only.
 
 A line goes if an earlier line (by document key, then place) is equal, or differs by one word that is put in,
-left out or replaced. Only lines of five words or more are compared for a difference, so that 0.8 of the words
-agree at least. Blank lines always stay.
+left out or replaced. The longer line of such a pair has five words or more, so that 0.8 of its words agree at
+least. Blank lines always stay.
 
 Two lines within one edit give the same sequence when the right word is left out of one or both. So each line
 emits a hash for every word left out, and lines meet by equal hashes; the partner's words then prove the edit.
@@ -56,7 +56,7 @@ def nearly_repeated(lines: DataFrame) -> DataFrame:
     }).select("id", "first", "place", (F.col("n") - 1).alias("length"),
               F.col("_before").bitwiseXOR(here).bitwiseXOR(F.col("_moved")).bitwiseXOR(F.col("_all_moved")).alias("hash")))
     entire = word.groupBy("id", "first", "n").agg(F.bit_xor(here).alias("hash")).select("id", "first", F.lit(-1).alias("place"), F.col("n").alias("length"), "hash")
-    keys = left_out.unionByName(entire)
+    keys = left_out.unionByName(entire).filter(F.col("length") >= LEAST_WORDS - 1)  # the longer line of a pair has a word more
     same, same_place = Window.partitionBy("length", "hash"), Window.partitionBy("length", "hash", "place")
     earliest = lambda which, window: F.min(F.when(which, F.struct("first", "id"))).over(window)
     partner = F.when(F.col("place") < 0, earliest(F.col("place") >= 0, same)).otherwise(

@@ -48,6 +48,13 @@ def test_lines_one_word_apart_go(spark):
     assert [r["n_dropped"] for r in found] == [0, 2, 2, 0, 0, 0, 0]
 
 
+def test_lines_of_four_words_go_only_beside_one_of_five(spark):
+    texts = ["a b c d", "a b c X", "p q r s t", "p q r s\nd a b c"]
+    rows = [(i, t, None, None, None, None, None) for i, t in enumerate(texts)]
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
+    assert [r["text"] for r in found] == ["a b c d", "a b c X", "p q r s t", "d a b c"]
+
+
 def test_near_copies_share_a_group(spark):
     docs, texts = odd_documents(spark)
     found = {r["doc_id"]: (r["group_id"], r["kept"]) for r in near_copies.near_copy_groups(docs).collect()}
