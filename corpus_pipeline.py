@@ -14,14 +14,11 @@ from scoutkit.llm import bpe, lines, near_copies, phrase_index, quality
 from scoutkit.llm.jobs import table, tokenizer_file
 from scoutkit.session import fresh_dir
 
-#: Documents that are less likely than this to be of good quality are rejected.
-LEAST_QUALITY = 0.5
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a classifier of the quality labels rejects."""
     model = quality.fit(docs, table(spark, sf_dir, "labels"))
-    return docs.withColumn("_score", quality.score(docs, model, F.col("text"))).filter(F.col("_score") >= LEAST_QUALITY).drop("_score")
+    return docs.withColumn("_score", quality.score(docs, model, F.col("text"))).filter(F.col("_score") >= quality.LEAST_SCORE).drop("_score")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     model = quality_model(spark, data_dir, held_out)
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.score(docs, model, F.col("text")).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.LEAST_SCORE).cast("int"))
 
 
 def text_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

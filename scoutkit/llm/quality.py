@@ -1,7 +1,8 @@
 """A text classifier by averaged subword embeddings, trained with NumPy and applied by Spark.
 
 A document is the mean of learned vectors of its words and of the 3 to 5 bytes long pieces of words, all hashed
-into ``BUCKETS`` rows; a softmax layer gives the probability of label 1. As both steps are linear, scoring adds up
+into ``BUCKETS`` rows. Words that repeat the one before them count for a row of their own too, since a mean doesn't
+show the order of words. A softmax layer gives the probability of label 1. As both steps are linear, scoring adds up
 one number per feature. Training reads a bounded sample of labelled texts (``sample_rows``), scoring all texts.
 
 NULL and empty texts have no features and get the score of the bias alone. Rows without a label aren't learned from.
@@ -20,14 +21,20 @@ from scoutkit.session import ship_package
 BUCKETS = 1 << 18
 PIECES = (3, 4, 5)
 WIDTH = 8
+#: The bucket of words that repeat the word before them.
+REPEATED = 0
+#: Documents that are less likely than this to have label 1 are predicted to have label 0.
+LEAST_SCORE = 0.7
 
 
 def features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of text row and bucket, once for each occurrence: words, then pieces of each length."""
+    """Pairs of text row and bucket, once for each occurrence: words, repeated words, then pieces of each length."""
     words = Words(texts, WHITE_SPACE)
     data = np.where(WHITE_SPACE[words.data], 0x20, words.data).astype(np.uint32)
     text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-    out = [(words.text_of(), (words.hashes() % np.uint64(BUCKETS)).astype(np.int64))]
+    own, hashes = words.text_of(), words.hashes()
+    again = own[1:][(hashes[1:] == hashes[:-1]) & (own[1:] == own[:-1])]
+    out = [(own, (hashes % np.uint64(BUCKETS)).astype(np.int64)), (again, np.full(len(again), REPEATED))]
     blank = data == 0x20
     rolled, inner = data * np.uint32(0x9E3779B1), np.ones(len(data), bool)
     for n in range(2, max(PIECES) + 1):  # blanks may stand at either end of a piece, not within
