@@ -248,6 +248,10 @@ def fold_lambdas(rows: DataFrame, features: list[str], grid_step: float = 0.1, l
     return out
 
 
+#: Trees grow until their leaves are pure; this is the greatest depth that MLlib allows.
+MOST_DEPTH = 30
+
+
 def _forest(trees: int, mtry: int, seed: int, depth: int) -> RandomForestClassifier:
     return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees,
                                   featureSubsetStrategy=str(mtry), maxDepth=depth, minInstancesPerNode=1,
@@ -283,7 +287,7 @@ def fold_feature_table(rows: DataFrame, features: list[str], lambdas: dict, clas
 
 
 def forest_grid(spark: SparkSession, data_dir: str, trees: int = 1000, folds: int = 10, repeats: int = 3,
-                seed: int = 0, depth: int = 12, workers: int = 8):
+                seed: int = 0, depth: int = MOST_DEPTH, workers: int = 8):
     """Mean held-out accuracy per mtry over repeated stratified folds, with the
     power transform fitted inside each training fold. Returns (table, context).
 
@@ -330,18 +334,13 @@ def forest_grid(spark: SparkSession, data_dir: str, trees: int = 1000, folds: in
     return out, {"best": best, "features": feats, "classes": classes, "confusion": confusion}
 
 
-# Trees per forest in the scheduled jobs; ``forest_grid`` defaults to 1000.
-JOB_TREES = 50
-JOB_DEPTH = 8
-
-
-def forest_grid_search_job(spark: SparkSession, data_dir: str, trees: int = JOB_TREES, seed: int = 0) -> DataFrame:
+def forest_grid_search_job(spark: SparkSession, data_dir: str, trees: int = 1000, seed: int = 0) -> DataFrame:
     """Repeated cross-validated accuracy of the random forest per mtry."""
-    return forest_grid(spark, data_dir, trees=trees, seed=seed, depth=JOB_DEPTH)[0]
+    return forest_grid(spark, data_dir, trees=trees, seed=seed)[0]
 
 
-def surface_confusion_job(spark: SparkSession, data_dir: str, trees: int = JOB_TREES, seed: int = 0,
-                          depth: int = JOB_DEPTH, folds: int = 10, repeats: int = 3) -> DataFrame:
+def surface_confusion_job(spark: SparkSession, data_dir: str, trees: int = 1000, seed: int = 0,
+                          depth: int = MOST_DEPTH, folds: int = 10, repeats: int = 3) -> DataFrame:
     """True against predicted surface on the held-out folds of the tuned forest.
 
     For the mtry the grid search picks, the counts of (surface, predicted) over
@@ -357,8 +356,8 @@ def surface_confusion_job(spark: SparkSession, data_dir: str, trees: int = JOB_T
     return spark.createDataFrame(data, "mtry int, surface string, predicted string, series bigint")
 
 
-def surface_classification_job(spark: SparkSession, data_dir: str, trees: int = JOB_TREES, seed: int = 0,
-                               depth: int = JOB_DEPTH, out_dir: str | None = None) -> DataFrame:
+def surface_classification_job(spark: SparkSession, data_dir: str, trees: int = 1000, seed: int = 0,
+                               depth: int = MOST_DEPTH, out_dir: str | None = None) -> DataFrame:
     """Classify every requested series with the tuned forest and write the submission.
 
     Constant summary columns are dropped from both sets, the power transform is
