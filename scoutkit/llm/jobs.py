@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutkit.llm import bpe, lines, mixing, near_copies, passages, phrase_index, quality, rans, shuffle, vectors
+from scoutkit.llm import (bpe, clusters, divergence, lines, mixing, near_copies, nearest, passages, phrase_index, quality, rans, shuffle,
+                          vectors)
 from scoutkit.session import fresh_dir
 
 
@@ -95,3 +96,20 @@ def text_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of near-equal vectors with the same label, and the group they make, of every embedding."""
     return vectors.link_vectors(table(spark, data_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the greatest inner products for every hundredth embedding."""
+    return nearest.greatest_products(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen clusters of embeddings after three rounds, and a digest of each cluster's centroid."""
+    found = clusters.cluster_vectors(table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word frequencies of each source lie from those of the other sources and of the whole language."""
+    return divergence.compare_sources(table(spark, data_dir, "documents"))
