@@ -148,6 +148,9 @@ def compare_sources(docs: DataFrame, least_docs: int = 30, top: int = 50, text:
     same = Window.partitionBy("lang", "term")
     kept = (counts.filter("term is not null").withColumns({"held": F.sum("docs").over(same), "all_n": F.sum("n").over(same)})
             .filter(F.col("held") >= least_docs).select("lang", "source", "term", "n", "all_n"))
+    path = fresh_dir(spark, "kept-terms")
+    kept.write.parquet(path)
+    kept = spark.read.parquet(path)
 
     # per source: its number within the language, N, and the baseline; per language: V and N
     used = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
@@ -156,11 +159,11 @@ def compare_sources(docs: DataFrame, least_docs: int = 30, top: int = 50, text:
     path = fresh_dir(spark, "sources")
     (counts.filter("term is null").select("lang", "source").join(used, ["lang", "source"], "left").join(sizes, "lang", "left")
      .fillna(0, ["total", "v", "all_total"])
-     .select("lang", "source", "total", "v", "all_total", F.coalesce(share("0", "total"), F.lit(0)).alias("zero"),
+     .select("lang", "source", "total", "v", "all_total", F.coalesce(share("0", "total"), F.lit(0)).alias("zero"), F.count(F.lit(1)).over(Window.partitionBy("lang")).alias("peers"),
              (F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1).alias("g")).write.parquet(path))
     sources = spark.read.parquet(path)
     path = fresh_dir(spark, "term-shares")
-    (kept.join(sources, ["lang", "source"]).select("lang", "source", "g", "term", share("n", "total").alias("p"), share("all_n", "all_total").alias("q"))
+    (kept.join(sources, ["lang", "source"]).select("lang", "source", "g", "peers", "term", share("n", "total").alias("p"), share("all_n", "all_total").alias("q"))
      .write.parquet(path))
     shares = spark.read.parquet(path)
 
@@ -174,24 +177,28 @@ def compare_sources(docs: DataFrame, least_docs: int = 30, top: int = 50, text:
 
 def _distances(shares: DataFrame, sources: DataFrame) -> DataFrame:
     """The summed differences of all ordered pairs of sources with one language."""
-    baselines = sources.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("g", "zero"))).alias("all"))
-    blocks = shares.groupBy("lang").agg(F.ceil(F.count(F.lit(1)) / BLOCK_POSTINGS).alias("blocks"))
-    dealt = (shares.join(blocks.join(baselines, "lang").select("lang", "blocks", F.col("all.zero").alias("zero")), "lang")
-             .withColumns({"block": F.pmod(F.xxhash64("term"), F.col("blocks")), "id": F.xxhash64("term", F.lit(1))})
-             .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.floor((F.size("zero") - 1) / STRIPE).cast("int"))))
-             .select("lang", "block", "stripe", "g", "term", "p", "zero"))
-
-    def scatter(block: pa.Table) -> pa.Table:
-        zero = np.array(block["zero"][0].as_py(), np.int64)
-        first = block["stripe"][0].as_py() * STRIPE
+    blocks = -(-shares.count() // BLOCK_POSTINGS) or 1
+    key = ["lang", "block", "stripe"]
+    every = lambda n: F.explode(F.sequence(F.lit(0), (n - 1).cast("int")))
+    stripes = F.floor((F.col("peers") - 1) / STRIPE) + 1
+    dealt = (shares.withColumn("block", F.pmod(F.xxhash64("term"), F.lit(blocks)).cast("int")).withColumn("stripe", every(stripes))
+             .select(*key, "g", "term", "p"))
+    baselines = sources.withColumn("block", every(F.lit(blocks))).withColumn("stripe", every(stripes)).select(*key, "g", "zero")
+
+    def scatter(block: pa.Table, sources: pa.Table) -> pa.Table:
+        sources = sources.sort_by("g")
+        zero, first = sources["zero"].to_numpy(), sources["stripe"][0].as_py() * STRIPE
         stripe = range(first, min(first + STRIPE, len(zero)))
-        term = block["term"].combine_chunks().dictionary_encode().indices.to_numpy()
-        added = add_block(block["g"].to_numpy(), term, block["p"].to_numpy(), zero, stripe)
+        if block.num_rows:
+            term = block["term"].combine_chunks().dictionary_encode().indices.to_numpy()
+            added = add_block(block["g"].to_numpy(), term, block["p"].to_numpy(), zero, stripe)
+        else:
+            added = np.zeros((0, 0), np.int64)
         g, h = np.nonzero(added)
-        lang = pa.array([block["lang"][0].as_py()] * len(g), pa.string())
+        lang = pa.array([sources["lang"][0].as_py()] * len(g), pa.string())
         return pa.table({"lang": lang, "g": (g + first).astype(np.int32), "h": h.astype(np.int32), "added": added[g, h]})
 
-    half = dealt.groupBy("lang", "block", "stripe").applyInArrow(scatter, "lang string, g int, h int, added bigint")
+    half = dealt.groupBy(*key).cogroup(baselines.groupBy(*key)).applyInArrow(scatter, "lang string, g int, h int, added bigint")
     both = half.select("lang", F.explode(F.array(F.struct("g", "h", "added"), F.struct(F.col("h").alias("g"), F.col("g").alias("h"), "added"))).alias("s"))
     added = both.select("lang", "s.*").groupBy("lang", "g", "h").agg(F.sum("added").alias("added"))
     peers = sources.select("lang", F.col("source").alias("item"), F.col("g").alias("h"), F.col("zero").alias("their_zero"))
