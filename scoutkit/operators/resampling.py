@@ -120,20 +120,23 @@ def dense_positions(df: DataFrame, partition_cols: list[str], order: F.Column, t
     """0-based position of each row within its partition under ``order`` (then
     ``tiebreak``), without sorting a partition in one task.
 
-    Rows are spread over hash buckets; ranks are taken within (partition, bucket),
-    and each bucket is offset by the sizes of the buckets before it - a table of
-    partitions x buckets rows. A large class therefore spreads over ``buckets``
-    tasks instead of one. By default there are four buckets per shuffle
-    partition (at least 256), so bucket sizes shrink as the cluster grows.
+    ``order`` is a 64-bit hash. Its leading bits deal the rows into buckets, ranks
+    are taken within (partition, bucket), and each bucket is offset by the sizes of
+    the buckets before it - a table of partitions x buckets rows. A large class
+    therefore spreads over many tasks instead of one, and since buckets follow the
+    order of the hash, their number changes no position. By default there are at
+    least four buckets per shuffle partition (at least 256), so bucket sizes shrink
+    as the cluster grows.
     """
     if buckets is None:
         shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
         buckets = max(256, 4 * shuffle)
+    bits = max(1, (buckets - 1).bit_length())
     parts = list(partition_cols)
     if not parts:
         df = df.withColumn("_whole", F.lit(0))
         parts = ["_whole"]
-    keyed = df.withColumn("_ord", order).withColumn("_bkt", F.pmod(F.xxhash64(F.col("_ord"), F.lit(7)), F.lit(buckets)))
+    keyed = df.withColumn("_ord", order).withColumn("_bkt", F.shiftright("_ord", 64 - bits))
     in_bucket = Window.partitionBy(*[col(c) for c in parts], F.col("_bkt")).orderBy(
         F.col("_ord"), *[col(c) for c in tiebreak])
     ranked = keyed.withColumn("_r", F.row_number().over(in_bucket) - 1)

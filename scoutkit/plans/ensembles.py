@@ -8,12 +8,19 @@ backtest years) are fitted from one pass over the training rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutkit.functions import boxscore
 from scoutkit.functions.numeric import binary_log_loss_term, clip, col
 from scoutkit.operators.aggregate import group_mean_std
+from scoutkit.operators.boosting import boosted_votes
+from scoutkit.operators.forest import SHARED_BYTES
 from scoutkit.operators.linear import (collect_models, fit_from_moments, moment_rows, out_of_bag_sums,
                                        score_rows)
 from scoutkit.operators.reshape import mirror_pairs, stack_sides
@@ -39,9 +46,10 @@ def complete_rows(pairs: DataFrame) -> DataFrame:
 
 
 def _rate(pairs: DataFrame, n_size: int | None) -> float:
+    """Draws per row, so that a replicate draws ``n_size`` of these rows on average."""
     if n_size is None:
         return 1.0
-    n = complete_rows(pairs).count()
+    n = pairs.count()
     return float(n_size) / n if n else 1.0
 
 
@@ -202,6 +210,65 @@ def season_backtest_job(spark: SparkSession, data_dir: str, years=(2014, 2015, 2
     return log_loss_by(scored, "year", "vote", *VALIDATION_CLIP)
 
 
+def model_type_backtest_job(spark: SparkSession, data_dir: str, years=(2014, 2015, 2016, 2017), seed: int = 0,
+                            replicates: int = 1000, alpha: float = 1.0, trees: int = 500, depth: int = 4,
+                            rate: float = 0.01, trail: int = 5) -> DataFrame:
+    """Log loss per held-out season of the bootstrap vote with linear, ridge (``alpha``) and boosted margin models.
+
+    All three types vote from the same draws of the same training rows. ``best`` marks the type with the lowest log
+    loss averaged over the years, ties to the first named.
+    """
+    games, seeds = _inputs(spark, data_dir)
+    train, test = (complete_rows(part).persist() for part in backtest_sets(games, seeds, list(years), trail))
+    moments = moment_rows(train, FEATURES, TARGET, "year", replicates, seed).persist()
+    votes = {}
+    for name, penalty in (("linear", 0.0), ("ridge", alpha)):
+        models = collect_models(fit_from_moments(moments, len(FEATURES), penalty))
+        votes[name] = score_rows(test, FEATURES, models, block_col="year", keep=["year", TARGET], outputs=("vote",))
+    small = (train.count() + test.count()) * len(FEATURES) * 8 <= SHARED_BYTES
+    vote = _boosted_votes if small else _boosted_votes_by_replicate
+    votes["gbm"] = vote(spark, train, test, replicates, seed, trees, depth, rate)
+    losses = reduce(DataFrame.union, [log_loss_by(scored, "year", "vote", *VALIDATION_CLIP).select(F.lit(name).alias("model_type"), "year", "n_rows", "log_loss")
+                                      for name, scored in votes.items()])
+    found = losses.toPandas()  # one row per type and year
+    for table in (train, test, moments):
+        table.unpersist()
+    means = found.groupby("model_type", sort=False)["log_loss"].mean()
+    best = None if means.isna().all() else means.idxmin()
+    rows = [(t, int(y), int(n), None if np.isnan(loss) else float(loss), t == best) for t, y, n, loss in found.itertuples(index=False)]
+    return spark.createDataFrame(rows, "model_type string, year int, n_rows bigint, log_loss double, best boolean")
+
+
+def _boosted_votes(spark: SparkSession, train: DataFrame, test: DataFrame, replicates: int, seed: int, trees: int,
+                   depth: int, rate: float) -> DataFrame:
+    """Votes of boosted replicates on the held-out rows, with the rows of all years shared with every task."""
+    columns = ["year", "game_id", "side", TARGET, *FEATURES]
+    learn, ask = (dict(iter(part.select(*columns).toPandas().groupby("year"))) for part in (train, test))
+    sets = {int(year): (rows[FEATURES].to_numpy(np.float64), rows[TARGET].to_numpy(np.float64),
+                        [rows[k].to_numpy() for k in ("game_id", "side")], ask[year][FEATURES].to_numpy(np.float64))
+            for year, rows in learn.items() if year in ask}
+    truth = [(int(year), i, float(t)) for year, rows in ask.items() for i, t in enumerate(rows[TARGET])]
+    votes = boosted_votes(spark, sets, replicates, seed, {}, trees, depth, rate)
+    return (spark.createDataFrame(truth, f"year int, row int, {TARGET} double")
+            .join(votes.withColumnRenamed("block", "year"), ["year", "row"], "left").select("year", TARGET, "vote"))
+
+
+def _boosted_votes_by_replicate(spark: SparkSession, train: DataFrame, test: DataFrame, replicates: int, seed: int,
+                                trees: int, depth: int, rate: float) -> DataFrame:
+    """The same votes from one distributed fit after another, for training rows too many to share."""
+    assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    drawn = bootstrap_weights(train.select("year", "game_id", "side"), seed, replicates, 1.0, ("year", "game_id", "side")).filter("weight > 0")
+    scored = []
+    for year in [r[0] for r in test.select("year").distinct().collect()]:
+        learn, ask = (assemble.transform(part.filter(F.col("year") == year)) for part in (train, test))
+        for rep in range(1, replicates + 1):
+            rows = learn.join(drawn.filter(F.col("rep") == rep), ["year", "game_id", "side"])
+            if not rows.isEmpty():
+                model = GBTRegressor(labelCol=TARGET, weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=rate, seed=seed).fit(rows)
+                scored.append(model.transform(ask).select("year", "game_id", "side", TARGET, (F.col("prediction") > 0).cast("int").alias("win")))
+    return reduce(DataFrame.union, scored).groupBy("year", "game_id", "side", TARGET).agg(F.avg("win").alias("vote"))
+
+
 def backtest_predictions_job(spark: SparkSession, data_dir: str, years=(2014, 2015, 2016, 2017), seed: int = 0,
                              replicates: int = 1000, n_size: int | None = None, trail: int = 5,
                              include_test_season: bool = False, alpha: float = 0.0) -> DataFrame:

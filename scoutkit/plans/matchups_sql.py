@@ -8,6 +8,7 @@ a bare ``0.44`` is a decimal, and ratios divide by ``nullif(x, 0)``.
 
 from __future__ import annotations
 
+from scoutkit.functions.labels import WHITE_SPACE
 from scoutkit.sources.schemas import SIDE_COUNTS
 
 _DERIVED = ["OffRtg", "DefRtg", "NetRtg", "AstR", "TOR", "TSP", "eFGP", "FTAR", "ORP", "DRP", "RP"]
@@ -23,7 +24,7 @@ def _q(name: str) -> str:
 def _feed(table: str, source: str) -> str:
     cols = ", ".join(_q(c) for c in _HEAD if c != "WLoc")
     counts = ", ".join(_q(c) for c in _COUNTS)
-    return (f"SELECT game_id, '{source}' AS source, {cols}, upper(substr(trim(WLoc), 1, 1)) AS WLoc, "
+    return (f"SELECT game_id, '{source}' AS source, {cols}, upper(substr(trim(WLoc, '{WHITE_SPACE}'), 1, 1)) AS WLoc, "
             f"{counts}, loaded_at FROM {table}")
 
 
@@ -161,12 +162,12 @@ GAME_SEEDS = (f"WITH {games_cte()},\n{SEEDS_CTE}\n"
 REQUESTS_CTE = (
     "req_ids AS (SELECT DISTINCT ID FROM matchup_requests),\n"
     "req_parts AS (SELECT ID, string_split(coalesce(ID, ''), '_') AS parts FROM req_ids),\n"
-    "parsed AS (SELECT ID, (len(parts) = 3 AND regexp_full_match(trim(parts[1]), '[0-9]+') "
-    "AND regexp_full_match(trim(parts[2]), '[0-9]+') AND regexp_full_match(trim(parts[3]), '[0-9]+')) AS valid, "
+    f"parsed AS (SELECT ID, (len(parts) = 3 AND regexp_full_match(trim(parts[1], '{WHITE_SPACE}'), '[0-9]+') "
+    f"AND regexp_full_match(trim(parts[2], '{WHITE_SPACE}'), '[0-9]+') AND regexp_full_match(trim(parts[3], '{WHITE_SPACE}'), '[0-9]+')) AS valid, "
     "parts FROM req_parts),\n"
-    "requests AS (SELECT ID, valid, CASE WHEN valid THEN TRY_CAST(trim(parts[1]) AS INTEGER) END AS Season, "
-    "CASE WHEN valid THEN TRY_CAST(trim(parts[2]) AS INTEGER) END AS Team1, "
-    "CASE WHEN valid THEN TRY_CAST(trim(parts[3]) AS INTEGER) END AS Team2 FROM parsed)")
+    f"requests AS (SELECT ID, valid, CASE WHEN valid THEN TRY_CAST(trim(parts[1], '{WHITE_SPACE}') AS INTEGER) END AS Season, "
+    f"CASE WHEN valid THEN TRY_CAST(trim(parts[2], '{WHITE_SPACE}') AS INTEGER) END AS Team1, "
+    f"CASE WHEN valid THEN TRY_CAST(trim(parts[3], '{WHITE_SPACE}') AS INTEGER) END AS Team2 FROM parsed)")
 
 PARSE_MATCHUP_REQUESTS = (f"WITH {REQUESTS_CTE}\n"
                           "SELECT ID, valid, CAST(Season AS INTEGER) AS Season, CAST(Team1 AS INTEGER) AS Team1, "

@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from scoutkit.functions import geometry
 from scoutkit.functions.labels import normalise_label
 from scoutkit.functions.numeric import col
+from scoutkit.operators import forest
 from scoutkit.operators.aggregate import column_cardinality, crosstab, summarise_all
 from scoutkit.operators.power import apply_yeo_johnson, fit_yeo_johnson, log_likelihood, yeo_johnson
 from scoutkit.operators.resampling import repeated_stratified_kfold
@@ -286,52 +290,84 @@ def fold_feature_table(rows: DataFrame, features: list[str], lambdas: dict, clas
                                                                       "label")
 
 
+def fits_in_memory(rows: int, columns: int) -> bool:
+    """Whether a table of numbers is small enough to share it with every task."""
+    return rows * columns * 8 <= forest.SHARED_BYTES
+
+
+def _matrix(table: pd.DataFrame, features: list[str]) -> np.ndarray:
+    return table[features].to_numpy(np.float64, na_value=np.nan)
+
+
+def _shared_fold_predictions(spark: SparkSession, rows: DataFrame, feats: list[str], classes: list[str], grid: list[int],
+                             trees: int, seed: int, depth: int) -> DataFrame:
+    """Held-out predictions with all forests grown together over one shared table."""
+    table = rows.select("series_id", "repeat", "fold", "surface", *feats).toPandas()
+    series = table.drop_duplicates("series_id").set_index("series_id")
+    models = list(table[["repeat", "fold"]].drop_duplicates().sort_values(["repeat", "fold"]).itertuples(index=False, name=None))
+    held = {model: part.index for model, part in table.set_index("series_id").groupby(["repeat", "fold"])}
+    scored = np.stack([series.index.isin(held[model]) for model in models])
+    label = series["surface"].map({c: i for i, c in enumerate(classes)}).to_numpy(np.int64)
+    votes = forest.forest_votes(spark, _matrix(series, feats), label, scored, grid, trees, seed, depth)
+    repeats = F.array(*[F.lit(int(r)) for r, _ in models])
+    folds = F.array(*[F.lit(int(f)) for _, f in models])
+    truth = spark.createDataFrame([(i, int(t)) for i, t in enumerate(label)], "row int, truth int")
+    return (forest.predictions(votes).join(truth, "row")
+            .select(F.get(repeats, F.col("model")).alias("repeat"), F.get(folds, F.col("model")).alias("fold"), "mtry", "truth",
+                    F.col("label").alias("predicted")))
+
+
+def _distributed_fold_predictions(spark: SparkSession, rows: DataFrame, feats: list[str], classes: list[str], grid: list[int],
+                                  trees: int, seed: int, depth: int, workers: int = 8) -> DataFrame:
+    """Held-out predictions of one MLlib forest per fold and setting, for tables too large to share.
+
+    The fits run side by side over one persisted table of all folds.
+    """
+    folds = rows.agg(F.max("fold")).first()[0] + 1
+    table = fold_feature_table(rows, feats, fold_lambdas(rows, feats), classes, folds).persist()
+
+    def fit(task: tuple[int, int, int]) -> DataFrame | None:
+        rep, fold, mtry = task
+        part = table.filter((F.col("repeat") == rep) & (F.col("model") == fold))
+        held = part.filter(~F.col("is_train"))
+        if held.isEmpty():
+            return None
+        model = _forest(trees, mtry, seed, min(depth, MOST_DEPTH)).fit(part.filter(F.col("is_train")))
+        return model.transform(held).select("repeat", F.col("model").alias("fold"), F.lit(mtry).alias("mtry"),
+                                            F.col("label").cast("int").alias("truth"), F.col("prediction").cast("int").alias("predicted"))
+
+    repeats = [r[0] for r in rows.select("repeat").distinct().collect()]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        found = list(pool.map(fit, [(r, f, m) for r in repeats for f in range(folds) for m in grid]))
+    return reduce(DataFrame.union, [f for f in found if f is not None])
+
+
 def forest_grid(spark: SparkSession, data_dir: str, trees: int = 1000, folds: int = 10, repeats: int = 3,
-                seed: int = 0, depth: int = MOST_DEPTH, workers: int = 8):
+                seed: int = 0, depth: int = MOST_DEPTH):
     """Mean held-out accuracy per mtry over repeated stratified folds, with the
     power transform fitted inside each training fold. Returns (table, context).
 
-    The fold models are independent MLlib fits over one persisted table of all
-    folds; they are submitted from a thread pool so they run side by side.
+    The labelled series' features are shared with all tasks, and all forests are
+    grown together; a table too large for that is fitted forest by forest.
     """
     train, feats = kept_features(spark, data_dir)
     classes = sorted(r[0] for r in train.select("surface").distinct().collect())
     assign = repeated_stratified_kfold_job(spark, data_dir, folds, repeats, seed).drop("surface")
     rows = train.join(assign, "series_id").persist()
-    lambdas = fold_lambdas(rows, feats)
-    table = fold_feature_table(rows, feats, lambdas, classes, folds).persist()
     grid = list(range(3, int(math.floor(math.sqrt(len(feats) + 1))) + 1)) or [min(3, len(feats))]
-
-    def task(rep: int, fold: int, mtry: int):
-        def run():
-            part = table.filter((F.col("repeat") == rep) & (F.col("model") == fold))
-            held = part.filter(~F.col("is_train"))
-            if held.isEmpty():
-                return mtry, None, {}
-            model = _forest(trees, mtry, seed, depth).fit(part.filter(F.col("is_train")))
-            # held-out (true, predicted) counts: at most classes^2 rows per fold
-            cells = {(int(r["label"]), int(r["prediction"])): r["count"] for r in
-                     model.transform(held).groupBy("label", "prediction").count().collect()}
-            total = sum(cells.values())
-            acc = sum(n for (t, p_), n in cells.items() if t == p_) / total if total else None
-            return mtry, acc, cells
-        return run
-
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        results = list(pool.map(lambda t: t(), [task(r, f, m) for r in range(1, repeats + 1)
-                                                for f in range(folds) for m in grid]))
-    table.unpersist()
+    predict = _shared_fold_predictions if fits_in_memory(train.count(), len(feats)) else _distributed_fold_predictions
+    # folds x settings x classes^2 counts at most
+    cells = (predict(spark, rows, feats, classes, grid, trees, seed, depth)
+             .groupBy("repeat", "fold", "mtry", "truth", "predicted").count().toPandas())
     rows.unpersist()
-    means = {m: sum(a for mm, a, _ in results if mm == m and a is not None) /
-             max(1, sum(1 for mm, a, _ in results if mm == m and a is not None)) for m in grid}
+    train.unpersist()
+    cells["hit"] = cells["count"] * (cells["truth"] == cells["predicted"])
+    per_fold = cells.groupby(["mtry", "repeat", "fold"])[["hit", "count"]].sum()
+    means = (per_fold["hit"] / per_fold["count"]).groupby("mtry").mean()
     best = max(grid, key=lambda m: (means[m], -m))
-    confusion: dict[int, dict[tuple[int, int], int]] = {m: {} for m in grid}
-    for m, _, cells in results:
-        for cell, n in cells.items():
-            confusion[m][cell] = confusion[m].get(cell, 0) + n
-    out = spark.createDataFrame([(m, float(means[m]), m == best) for m in grid],
-                                "mtry int, accuracy double, best boolean")
-    return out, {"best": best, "features": feats, "classes": classes, "confusion": confusion}
+    confusion = cells[cells["mtry"] == best].groupby(["truth", "predicted"])["count"].sum().to_dict()
+    out = spark.createDataFrame([(m, float(means[m]), m == best) for m in grid], "mtry int, accuracy double, best boolean")
+    return out, {"best": best, "classes": classes, "confusion": confusion}
 
 
 def forest_grid_search_job(spark: SparkSession, data_dir: str, trees: int = 1000, seed: int = 0) -> DataFrame:
@@ -349,8 +385,7 @@ def surface_confusion_job(spark: SparkSession, data_dir: str, trees: int = 1000,
     same fits as the search's accuracies, so no forest is fitted twice.
     """
     _, ctx = forest_grid(spark, data_dir, trees=trees, folds=folds, repeats=repeats, seed=seed, depth=depth)
-    classes, best = ctx["classes"], ctx["best"]
-    cells = ctx["confusion"][best]
+    classes, best, cells = ctx["classes"], ctx["best"], ctx["confusion"]
     data = [(best, classes[t], classes[p], int(cells.get((t, p), 0)))
             for t in range(len(classes)) for p in range(len(classes))]
     return spark.createDataFrame(data, "mtry int, surface string, predicted string, series bigint")
@@ -366,14 +401,35 @@ def surface_classification_job(spark: SparkSession, data_dir: str, trees: int =
     """
     _, ctx = forest_grid(spark, data_dir, trees=trees, seed=seed, depth=depth)
     train, feats = kept_features(spark, data_dir)
-    lam = {r["column_name"]: r["lambda"] for r in fit_yeo_johnson(train, feats).collect()}
-    classes = ctx["classes"]
-    model = _forest(trees, ctx["best"], seed, depth).fit(_labelled_features(apply_yeo_johnson(train, lam), feats, classes))
     requests = read_series_requests(spark, data_dir).select("series_id").dropDuplicates(["series_id"])
     summary = series_summary(read_sensor_readings(spark, data_dir))
-    scoring = requests.join(summary, "series_id", "inner").withColumn("surface", F.lit(None).cast("string"))
-    scored = model.transform(_labelled_features(apply_yeo_johnson(scoring, lam), feats, classes))
+    scoring = requests.join(summary, "series_id", "inner").persist()
+    predict = _shared_predictions if fits_in_memory(train.count() + scoring.count(), len(feats)) else _distributed_predictions
+    preds = predict(spark, train, scoring, feats, ctx["classes"], ctx["best"], trees, seed, depth)
+    out = requests.join(preds, "series_id", "left").select("series_id", "surface")
+    submission = write_surface_submission(spark, out, out_dir)
+    scoring.unpersist()
+    train.unpersist()
+    return submission
+
+
+def _shared_predictions(spark: SparkSession, train: DataFrame, scoring: DataFrame, feats: list[str], classes: list[str],
+                        mtry: int, trees: int, seed: int, depth: int) -> DataFrame:
+    """The surface of each series to score, from a forest whose trees are spread over the cluster."""
+    learn, ask = train.select("surface", *feats).toPandas(), scoring.select("series_id", *feats).toPandas()
+    label = np.append(learn["surface"].map({c: i for i, c in enumerate(classes)}).to_numpy(np.int64), np.full(len(ask), -1))
+    values = np.concatenate([_matrix(learn, feats), _matrix(ask, feats)])
+    votes = forest.forest_votes(spark, values, label, (label < 0)[None], [mtry], trees, seed, depth)
+    series = spark.createDataFrame([(len(learn) + i, int(s)) for i, s in enumerate(ask["series_id"])], "row int, series_id bigint")
+    names = F.array(*[F.lit(c) for c in classes])
+    return forest.predictions(votes).join(series, "row").select("series_id", F.get(names, F.col("label")).alias("surface"))
+
+
+def _distributed_predictions(spark: SparkSession, train: DataFrame, scoring: DataFrame, feats: list[str], classes: list[str],
+                             mtry: int, trees: int, seed: int, depth: int) -> DataFrame:
+    """The surface of each series to score, from one MLlib forest."""
+    lam = {r["column_name"]: r["lambda"] for r in fit_yeo_johnson(train, feats).collect()}
+    model = _forest(trees, mtry, seed, min(depth, MOST_DEPTH)).fit(_labelled_features(apply_yeo_johnson(train, lam), feats, classes))
+    scored = model.transform(_labelled_features(apply_yeo_johnson(scoring.withColumn("surface", F.lit(None).cast("string")), lam), feats, classes))
     names = F.array(*[F.lit(c) for c in classes])
-    preds = scored.select("series_id", F.element_at(names, (F.col("prediction") + 1).cast("int")).alias("pred"))
-    out = requests.join(preds, "series_id", "left").select("series_id", F.col("pred").alias("surface"))
-    return write_surface_submission(spark, out, out_dir)
+    return scored.select("series_id", F.get(names, F.col("prediction").cast("int")).alias("surface"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from scoutkit.functions.labels import WHITE_SPACE
 from scoutkit.sources.schemas import SENSOR_CHANNELS
 
 _DERIVED = ["orientation_euler_X", "orientation_euler_Y", "orientation_euler_Z", "abs_acceleration",
@@ -63,7 +64,7 @@ CONSTANT_SUMMARY_COLUMNS = (
         f"(count({c}_{s}) = count(*) AND min({c}_{s}) = max({c}_{s}))"
         for c in _SUMMARY_CHANNELS for s in _STATS))
 
-LABELS_CTE = "labels AS (SELECT series_id, group_id, lower(trim(surface)) AS surface FROM series_surfaces)"
+LABELS_CTE = f"labels AS (SELECT series_id, group_id, lower(trim(surface, '{WHITE_SPACE}')) AS surface FROM series_surfaces)"
 
 LOAD_SERIES_LABELS = (f"WITH {LABELS_CTE}\nSELECT CAST(series_id AS BIGINT) AS series_id, "
                       "CAST(group_id AS INTEGER) AS group_id, surface, "
