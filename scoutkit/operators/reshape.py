@@ -11,6 +11,11 @@ from scoutkit.functions.numeric import col
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
+def numeric_columns(df: DataFrame, exclude=()) -> list[str]:
+    """Names of the numeric columns that aren't excluded."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, _NUMERIC) and f.name not in exclude]
+
+
 def paired_columns(df: DataFrame, first: str = "W", second: str = "L",
                    exclude=()) -> list[str]:
     """Stems ``x`` such that both ``<first>x`` and ``<second>x`` exist and are numeric.

@@ -26,6 +26,7 @@ from scoutkit.operators import forest
 from scoutkit.operators.aggregate import column_cardinality, crosstab, summarise_all
 from scoutkit.operators.power import apply_yeo_johnson, fit_yeo_johnson, log_likelihood, yeo_johnson
 from scoutkit.operators.resampling import repeated_stratified_kfold
+from scoutkit.operators.spectra import power_spectra
 from scoutkit.session import fresh_dir
 from scoutkit.sources.readers import (read_sensor_readings, read_series_requests, read_series_surfaces,
                                       read_text_table, write_text_table)
@@ -142,6 +143,11 @@ def series_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_summary(read_sensor_readings(spark, data_dir))
 
 
+def series_spectra_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vibration spectrum of every series and motion channel. Copies of a reading fill the same place of a window."""
+    return power_spectra(read_sensor_readings(spark, data_dir), "series_id", "measurement_number", ANGULAR_VELOCITY + LINEAR_ACCELERATION)
+
+
 def constant_summary_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary columns holding a single value over the labelled training series."""
     train = training_summary(spark, data_dir)

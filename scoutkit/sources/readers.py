@@ -64,6 +64,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(parquet)
 
 
+def read_with_added_columns(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """A feed with its declared columns in their declared types, and after them whatever else its files hold."""
+    feed = read_table(spark, data_dir, name)
+    if feed.schema == schema:
+        return feed
+    held = {f.name for f in feed.schema.fields}
+    known = [(F.col(f"`{f.name}`") if f.name in held else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return feed.select(*known, *[F.col(f"`{c}`") for c in feed.columns if c not in schema.names])
+
+
 def read_box_scores(spark: SparkSession, data_dir: str, feeds=("regular", "tourney")) -> DataFrame:
     """Both box-score feeds as one DataFrame with a ``source`` column naming the feed."""
     frames = [read_table(spark, data_dir, f"{feed}_results", schemas.BOX_SCORE)
