@@ -298,10 +298,13 @@ def write_submission(spark: SparkSession, preds: DataFrame, requests: DataFrame,
                      out_dir: str | None = None) -> DataFrame:
     """Write (ID, Pred) as headed text in ID order and the unscored request IDs beside it.
 
-    Returns the submission as read back from storage.
+    Scores are stored once, before sorting and the search for unscored IDs read them. Returns the submission as
+    read back from storage.
     """
     out_dir = out_dir or fresh_dir(spark, name)
-    sub = preds.select("ID", "Pred")
+    stored = fresh_dir(spark, f"{name}_scores")
+    preds.select("ID", "Pred").write.parquet(stored)
+    sub = spark.read.parquet(stored)
     write_text_table(sub, f"{out_dir}/submission", sort_by=["ID"])
     rejected = requests.select("ID").dropDuplicates(["ID"]).join(sub.select("ID"), "ID", "left_anti")
     write_text_table(rejected, f"{out_dir}/rejected", sort_by=["ID"])
