@@ -15,6 +15,7 @@ NULL and empty texts have no ids; they decode to the empty text.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import json
 import re
@@ -106,6 +107,9 @@ class WordSplitter(WordMemory):
         """
         out, rest = [], []
         for w in words:
+            if self.latin and w.isalpha() and w.isascii():
+                out.append((w.lower(),))
+                continue
             core = w[:-1] if w[-1] in MARKS else w
             if self.latin and core.isalpha() and (core.isascii() or max(core) <= LAST_LATIN and "\u0130" not in core):
                 out.append((core.lower(),) if core is w else (core.lower(), w[-1]))
@@ -136,6 +140,15 @@ class WordSplitter(WordMemory):
         return out
 
     def encode_words(self, words: list[str]) -> list[bytes]:
+        collects = gc.isenabled()
+        gc.disable()  # millions of small tuples come and go here, none of them in cycles
+        try:
+            return self._encode_words(words)
+        finally:
+            if collects:
+                gc.enable()
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
         split = self.pieces(words)
         distinct = set(chain.from_iterable(split))
         ids = {p: p.to_bytes(4, "little") for p in distinct if isinstance(p, int)}

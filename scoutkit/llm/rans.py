@@ -142,7 +142,8 @@ class LibraryWords(WordSplitter):
         self.model, self.letters = self.library.model, dict(enumerate(byte_letters()))
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        tokens = (self.model.tokenize(p.encode().decode("latin-1").translate(self.letters)) for p in pieces)
+        tokenize, letters = self.model.tokenize, self.letters  # visible ASCII characters stand for their own bytes
+        tokens = (tokenize(p if p.isascii() and p.isprintable() else p.encode().decode("latin-1").translate(letters)) for p in pieces)
         return [array("I", [t.id for t in ts]).tobytes() for ts in tokens]
 
 
