@@ -16,9 +16,16 @@ from scoutkit.session import fresh_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a classifier of the quality labels rejects."""
-    model = quality.fit(docs, table(spark, sf_dir, "labels"))
-    return docs.withColumn("_score", quality.score(docs, model, F.col("text"))).filter(F.col("_score") >= quality.LEAST_SCORE).drop("_score")
+    """Drop documents that a classifier of the quality labels rejects.
+
+    Empty and NULL texts, of which it knows nothing, stay. So do all documents where labels don't tell good from bad.
+    """
+    labels = table(spark, sf_dir, "labels").filter(F.col("quality").isin(0, 1))
+    if labels.join(docs, "doc_id", "left_semi").select("quality").distinct().count() < 2:
+        return docs
+    model = quality.fit(docs, labels)
+    empty = F.coalesce(F.length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", "")) == 0, F.lit(True))
+    return docs.filter(empty | (quality.score(docs, model, F.col("text")) >= quality.LEAST_SCORE))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
