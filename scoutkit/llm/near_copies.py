@@ -36,7 +36,7 @@ PICKED = 3
 LEADERS = 3
 TILE = 1000
 TILE_BYTES = 8 << 20
-_PLACE = np.uint64((1 << 22) - 1)
+PLACE_BITS = 22
 _NONE = np.uint64(2**64 - 1)
 
 
@@ -58,12 +58,13 @@ def order_sketches(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     counts = counts[counts > 0]
     start = np.cumsum(counts) - counts
     out = np.empty((len(counts), SKETCHES), np.uint64)
+    place = np.uint64((1 << max(PLACE_BITS, len(shingles).bit_length())) - 1)  # a very long text needs more bits
     for s in range(SKETCHES if len(counts) else 0):
-        hashed = mix(shingles ^ mix(np.full(1, s + 1, np.uint64))) & ~_PLACE | np.arange(len(shingles), dtype=np.uint64)
+        hashed = mix(shingles ^ mix(np.full(1, s + 1, np.uint64))) & ~place | np.arange(len(shingles), dtype=np.uint64)
         places = np.empty((len(counts), PICKED), np.int64)
         for k in range(PICKED):
             least = np.minimum.reduceat(hashed, start)
-            places[:, k] = np.where(least == _NONE, len(shingles), (least & _PLACE).astype(np.int64))
+            places[:, k] = np.where(least == _NONE, len(shingles), (least & place).astype(np.int64))
             hashed[places[:, k][least != _NONE]] = _NONE
         places.sort(1)
         picked = np.append(shingles, np.uint64(0))[places]

@@ -23,7 +23,8 @@ from scoutkit.llm.batches import WHITE_SPACE, Words, mix, slices
 from scoutkit.session import ship_package
 
 GROUP = 8
-_PLACE = (1 << 22) - 1  # a slice of texts has fewer words
+#: Bits of a group's hash that give way to its place, which is known but for multiples of this within a window.
+_PLACE = (1 << 22) - 1
 
 
 def chain_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -55,8 +56,9 @@ def minimiser_runs(words: Words, window: int) -> tuple[np.ndarray, ...]:
     group = chain_hashes(words.hashes(), GROUP)
     if len(words.start) < window:
         return tuple(np.empty(0, np.int64) for _ in range(4))
-    place = np.arange(len(group), dtype=np.uint64)
+    place = np.arange(len(group), dtype=np.uint64) & np.uint64(_PLACE)
     least = (sliding_minimum(group & ~np.uint64(_PLACE) | place, window - GROUP + 1) & np.uint64(_PLACE)).astype(np.int64)
+    least = (least - np.arange(len(least)) & _PLACE) + np.arange(len(least))
     text = words.text_of()
     inside = np.flatnonzero(text[: len(least)] == text[window - 1:])
     opens = np.flatnonzero(np.concatenate([[True], (np.diff(least[inside]) != 0) | (np.diff(text[inside]) != 0)])[: len(inside)])

@@ -13,9 +13,11 @@ texts have no words and match nothing. Repeated documents and items count each.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -24,18 +26,19 @@ from pyspark.sql.types import DataType
 from scoutkit.llm.batches import NOT_ALPHANUMERIC, Words, lists, slices
 from scoutkit.session import fresh_dir, ship_package
 
-#: Most characters of benchmark texts in one search, as they are broadcast; more raise an error.
+#: Most characters of benchmark texts in one search, as they are broadcast; more are searched in parts.
 BENCHMARK_BYTES = 64 << 20
 #: Positions between documents, more than any slop.
 GAP = 64
 
 
 def build_index(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Positional postings of all words, in blocks of documents."""
+    """Positional postings of all words, in numbered blocks of documents."""
     ship_package(documents.sparkSession)
     kind = documents.schema[key].dataType.simpleString()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for at, some in slices(batch.column(1)):
                 words = Words(some, NOT_ALPHANUMERIC, lower=True)
@@ -44,16 +47,17 @@ def build_index(documents: DataFrame, key: str = "doc_id", text: str = "text") -
                 order = np.argsort(hashes, kind="stable")
                 hashes = hashes[order]
                 first = np.flatnonzero(np.diff(hashes, prepend=hashes[:1] - 1)) if len(hashes) else order
+                block += 1
                 yield pa.RecordBatch.from_arrays([
                     pa.array([batch.column(0).slice(at, len(some)).to_pylist()], pa.list_(batch.column(0).type)),
                     lists(np.diff(words.first), [len(some)], pa.int32()),
                     lists(hashes[first], [len(first)], pa.int64()),
                     lists(np.diff(first, append=len(hashes)), [len(first)], pa.int32()),
-                    lists(position[order], [len(order)], pa.int32()),
-                ], ["keys", "n_words", "terms", "counts", "positions"])
+                    lists(position[order], [len(order)], pa.int32()), pa.array([block]),
+                ], ["keys", "n_words", "terms", "counts", "positions", "block"])
 
     return documents.select(F.col(key), F.col(text)).mapInArrow(
-        index, f"keys array<{kind}>, n_words array<int>, terms array<bigint>, counts array<int>, positions array<int>")
+        index, f"keys array<{kind}>, n_words array<int>, terms array<bigint>, counts array<int>, positions array<int>, block bigint")
 
 
 class Phrases:
@@ -129,10 +133,11 @@ def search_index(index: DataFrame, items: list[tuple[object, str]], window: int,
                     opens = np.flatnonzero(np.concatenate([[True], begins[1:] > ends[:-1]]))
                     hit_spans[d] = [{"start": int(a), "end": int(b)} for a, b in zip(begins[opens], ends[np.append(opens[1:], len(ends)) - 1])]
                 yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(n_words), batch.column(5)[i].as_py())), pa.array(np.arange(len(n_words))),
                     keys, pa.array(n_words, pa.int64()), pa.array(hit_items, pa.list_(item_type)), pa.array(hit_spans, SPANS)],
-                    ["key", "n_words", "items", "spans"])
+                    ["block", "place", "key", "n_words", "items", "spans"])
 
-    return index.mapInArrow(search, f"key {kind}, n_words bigint, items array<{item_kind}>, spans array<struct<start: int, end: int>>")
+    return index.mapInArrow(search, f"block bigint, place bigint, key {kind}, n_words bigint, items array<{item_kind}>, spans array<struct<start: int, end: int>>")
 
 
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -150,10 +155,42 @@ def match_benchmark(spark: SparkSession, documents: DataFrame, benchmark: DataFr
     path = fresh_dir(spark, "phrase-index")
     build_index(documents, key, text).write.parquet(path)
     kind, item_kind = documents.schema[key].dataType.simpleString(), benchmark.schema[item_key].dataType
+    index, parts = spark.read.parquet(path), benchmark_parts(benchmark.select(F.col(item_key), F.col(text)).toLocalIterator())
+    items, more = next(parts, []), next(parts, None)
+    found = search_index(index, items, window, slop, kind, item_kind)
+    if more is not None:
+        path = fresh_dir(spark, "benchmark-parts")
+        found.write.parquet(path)
+        for items in chain([more], parts):
+            search_index(index, items, window, slop, kind, item_kind).filter(F.size("spans") > 0).write.mode("append").parquet(path)
+        found = spark.read.parquet(path).groupBy("block", "place").agg(
+            F.first("key").alias("key"), F.first("n_words").alias("n_words"), F.flatten(F.collect_list("items")).alias("items"),
+            F.flatten(F.collect_list("spans")).alias("spans"))
+        found = found.withColumn("spans", F.arrow_udf(merge_spans, found.schema["spans"].dataType)("spans"))
+    return found.drop("block", "place").withColumnRenamed("key", key)
+
+
+def benchmark_parts(rows: Iterator[tuple[object, str]]) -> Iterator[list[tuple[object, str]]]:
+    """Items in lists of ``BENCHMARK_BYTES`` characters at most; a longer item is alone."""
     items, size = [], 0
-    for row in benchmark.select(F.col(item_key), F.col(text)).toLocalIterator():
-        items.append((row[0], row[1]))
-        size += len(row[1] or "")
-        if size > BENCHMARK_BYTES:
-            raise ValueError(f"benchmark texts of over {BENCHMARK_BYTES} characters: search the index in parts")
-    return search_index(spark.read.parquet(path), items, window, slop, kind, item_kind).withColumnRenamed("key", key)
+    for key, text in rows:
+        if items and size + len(text or "") > BENCHMARK_BYTES:
+            yield items
+            items, size = [], 0
+        items.append((key, text))
+        size += len(text or "")
+    if items:
+        yield items
+
+
+def merge_spans(spans: pa.Array) -> pa.Array:
+    """Word ranges in ascending order, with those that touch made one."""
+    merged = []
+    for row in spans.to_pylist():
+        merged.append([])
+        for span in sorted(row, key=lambda s: s["start"]):
+            if merged[-1] and span["start"] <= merged[-1][-1]["end"]:
+                merged[-1][-1]["end"] = max(merged[-1][-1]["end"], span["end"])
+            else:
+                merged[-1].append(span)
+    return pa.array(merged, SPANS)

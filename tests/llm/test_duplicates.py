@@ -4,9 +4,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from scoutkit.llm import lines, near_copies, passages, shuffle, vectors
+from scoutkit.llm.batches import WHITE_SPACE, Words
 from scoutkit.llm.components import connected_components
 from tests.llm.rows import SCHEMA, odd_documents, prose
 
@@ -40,6 +42,24 @@ def test_passages_go_wherever_they_repeat(spark):
         assert row["kept"] == " ".join(w for i, w in enumerate(words) if i not in gone)
 
 
+def test_places_in_very_long_texts():
+    """A passage has the same minimiser at both ends of a text of five million words, and sketches pick the least shingles."""
+    random = np.random.default_rng(0)
+    letters = random.integers(97, 123, (5_000_000, 4), np.uint8)
+    letters[4_500_000:4_500_040] = letters[1_000:1_040]
+    text = np.concatenate([letters, np.full((len(letters), 1), 32, np.uint8)], axis=1).tobytes().decode()
+    words = Words(pa.array([text], pa.large_string()), WHITE_SPACE)
+    _, first, n, minimiser = passages.minimiser_runs(words, 35)
+    assert n.sum() == len(letters) - 34 and (np.diff(first) == n[:-1]).all()
+    at = lambda window: minimiser[np.searchsorted(first, window, "right") - 1]
+    assert [at(1_000 + i) for i in range(6)] == [at(4_500_000 + i) for i in range(6)]
+
+    shingles, counts = near_copies.labelled_shingles(words)
+    picked = np.sort(np.argsort(near_copies.mix(shingles ^ near_copies.mix(np.full(1, 1, np.uint64))))[: near_copies.PICKED])
+    few = near_copies.order_sketches(shingles[picked], np.array([near_copies.PICKED]))
+    assert near_copies.order_sketches(shingles, counts)[0, 0] == few[0, 0]
+
+
 def test_lines_one_word_apart_go(spark):
     texts = ["a b c d e f\nx\n\nlast", "a b c D e f\na b c e f\nnew line here", "x\nz a b c d e f", None, "", "one two\none three", "a b c d X Y"]
     rows = [(i, t, None, None, None, None, None) for i, t in enumerate(texts)]
