@@ -198,6 +198,31 @@ TRAINING_PAIRS = (
                 for m in _PROFILE)
     + " FROM sides x JOIN profiles p1 ON p1.TeamID = x.T1 JOIN profiles p2 ON p2.TeamID = x.T2")
 
+# Each team's mean over the games that it had played before the day of the game, joined to both sides of every game.
+PREGAME_PAIRS = (
+    f"WITH {games_cte()},\n{team_rows_cte(extra_keep=', DayNum')},\n{SEEDS_CTE},\n"
+    "played AS (SELECT DISTINCT TeamID, Season, DayNum FROM team_rows),\n"
+    "before AS (SELECT d.TeamID, d.Season, d.DayNum, count(r.game_id) AS games, "
+    + ", ".join(f"avg(r.{_q(m)}) AS {_q(m + '_mean')}" for m in _PROFILE)
+    + " FROM played d LEFT JOIN team_rows r ON r.TeamID = d.TeamID AND (r.Season BETWEEN d.Season - 5 AND d.Season - 1 "
+    "OR (r.Season = d.Season AND r.DayNum < d.DayNum)) GROUP BY d.TeamID, d.Season, d.DayNum),\n"
+    "base AS (SELECT g.*, g.WScore - g.LScore AS margin, CASE WHEN g.source = 'tourney' THEN coalesce(w.seed_number, 20) ELSE 20 END AS s1, "
+    "CASE WHEN g.source = 'tourney' THEN coalesce(l.seed_number, 20) ELSE 20 END AS s2 FROM games g "
+    "LEFT JOIN seed_numbers w ON w.Season = g.Season AND w.TeamID = g.WTeamID "
+    "LEFT JOIN seed_numbers l ON l.Season = g.Season AND l.TeamID = g.LTeamID),\n"
+    "sides AS (SELECT b.*, s.side FROM base b, (VALUES (1), (-1)) s(side))\n"
+    "SELECT CAST(x.game_id AS BIGINT) AS game_id, CAST(x.side AS INTEGER) AS side, CAST(x.Season AS INTEGER) AS Season, "
+    "CAST(CASE WHEN x.side = 1 THEN x.WTeamID ELSE x.LTeamID END AS INTEGER) AS Team1, "
+    "CAST(CASE WHEN x.side = 1 THEN x.LTeamID ELSE x.WTeamID END AS INTEGER) AS Team2, "
+    "CAST(CASE WHEN x.side = 1 THEN p1.games ELSE p2.games END AS BIGINT) AS games1, "
+    "CAST(CASE WHEN x.side = 1 THEN p2.games ELSE p1.games END AS BIGINT) AS games2, "
+    "CAST(x.side * x.margin AS INTEGER) AS ScoreDiff, CAST(CASE WHEN greatest(x.s1, x.s2) < 20 THEN 1 ELSE 0 END AS INTEGER) AS Seeded, "
+    "CAST(x.side * (x.s1 - x.s2) AS INTEGER) AS SeedDiff, "
+    + ", ".join(f"CAST(x.side * (p1.{_q(m + '_mean')} - p2.{_q(m + '_mean')}) AS DOUBLE) AS {_q(m + '_meanDiff')}"
+                for m in _PROFILE)
+    + " FROM sides x JOIN before p1 ON p1.TeamID = x.WTeamID AND p1.Season = x.Season AND p1.DayNum = x.DayNum "
+    "JOIN before p2 ON p2.TeamID = x.LTeamID AND p2.Season = x.Season AND p2.DayNum = x.DayNum")
+
 MATCHUP_FEATURES = (
     f"WITH {games_cte()},\n{trailing_cte()},\n{team_rows_cte("recent_games")},\n{profiles_cte()},\n{SEEDS_CTE},\n"
     f"{REQUESTS_CTE}\n"

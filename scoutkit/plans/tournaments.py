@@ -69,14 +69,31 @@ def round_chances(place: np.ndarray, beats: np.ndarray) -> np.ndarray:
     return np.stack(chances[1:], axis=1)
 
 
-def bracket_odds(seeds: DataFrame, predictions: DataFrame | None = None) -> DataFrame:
-    """Per season, seeded team and round 1..6: the chance, before the tournament, that the team wins its game of the round.
+def best_picks(place: np.ndarray, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The filled-in bracket that can expect the most points: per team, the games it is named for and what they are worth.
 
-    ``predictions`` are submission rows (ID, Pred): the chance that the ID's first team beats its second. Pairs that they don't
-    cover, and all pairs without them, get an even chance plus ``LINE_ADVANTAGE`` per seed line. Chances of a season's teams
-    are carried from round to round through its bracket; seasons are spread over the cluster. Repeated seeds count
-    once; seeds that name no place of the bracket are left out.
+    A right winner earns 1 point in the first round and twice as many in each next one. ``chances`` is that of
+    :func:`round_chances`. Going up the bracket, each team's best total as the winner of its game adds the best total
+    of the half that it meets; going down from the best champion, the winners behind that total are named.
     """
+    rounds = chances.shape[1]
+    worth = np.cumsum(chances * 2.0 ** np.arange(rounds), axis=1)
+    totals = [np.zeros(len(place))]
+    for turn in range(rounds):
+        half = place >> turn
+        best = np.full(int(half.max()) + 2, -np.inf)
+        np.maximum.at(best, half, totals[-1])
+        totals.append(totals[-1] + best[half ^ 1] + chances[:, turn] * 2.0 ** turn)
+    named, wins = [int(totals[-1].argmax())], np.zeros(len(place), np.int64)
+    for turn in reversed(range(rounds)):
+        wins[named] = np.maximum(wins[named], turn + 1)
+        met = [np.flatnonzero(place >> turn == (place[team] >> turn) ^ 1) for team in named]
+        named += [int(half[totals[turn][half].argmax()]) for half in met]
+    return wins, np.where(wins > 0, worth[np.arange(len(place)), wins - 1], 0.0)
+
+
+def _play_brackets(seeds: DataFrame, predictions: DataFrame | None, result, schema: str) -> DataFrame:
+    """``result(season, teams, places, beats)`` of every season, with seasons spread over the cluster."""
     spark = seeds.sparkSession
     ship_package(spark)
     places = (seeds.filter(F.col("Seed").rlike(f"^[{REGIONS}](0[1-9]|1[0-6])[a-z]?$"))
@@ -97,12 +114,43 @@ def bracket_odds(seeds: DataFrame, predictions: DataFrame | None = None) -> Data
         for a, b, chance in zip(*(pairs[c].to_pylist() for c in ("Team1", "Team2", "Pred"))):
             if a in number and b in number:
                 beats[number[a], number[b]], beats[number[b], number[a]] = chance, 1 - chance
+        return result(teams["Season"][0].as_py() if len(ids) else 0, ids, place, beats)
+
+    return places.groupBy("Season").cogroup(pairs.groupBy("Season")).applyInArrow(play, schema)
+
+
+def bracket_odds(seeds: DataFrame, predictions: DataFrame | None = None) -> DataFrame:
+    """Per season, seeded team and round 1..6: the chance, before the tournament, that the team wins its game of the round.
+
+    ``predictions`` are submission rows (ID, Pred): the chance that the ID's first team beats its second. Pairs that they don't
+    cover, and all pairs without them, get an even chance plus ``LINE_ADVANTAGE`` per seed line. Chances of a season's teams
+    are carried from round to round through its bracket. Repeated seeds count once; seeds that name no place of the
+    bracket are left out.
+    """
+
+    def odds(season: int, ids: np.ndarray, place: np.ndarray, beats: np.ndarray) -> pa.Table:
         n = len(ids)
-        season = teams["Season"][0].as_py() if n else 0
         return pa.table({"Season": np.full(n * ROUNDS, season, np.int32), "TeamID": np.repeat(ids, ROUNDS).astype(np.int32),
                          "round": np.tile(np.arange(1, ROUNDS + 1, dtype=np.int32), n), "probability": round_chances(place, beats).ravel()})
 
-    return places.groupBy("Season").cogroup(pairs.groupBy("Season")).applyInArrow(play, "Season int, TeamID int, round int, probability double")
+    return _play_brackets(seeds, predictions, odds, "Season int, TeamID int, round int, probability double")
+
+
+def bracket_picks(seeds: DataFrame, predictions: DataFrame | None = None) -> DataFrame:
+    """The bracket to hand in: per season and team named at least once, ``wins`` and the points that these can expect.
+
+    Chances are those of :func:`bracket_odds`. A season has no rows unless each of its places has one team, or two that play
+    for it.
+    """
+
+    def picks(season: int, ids: np.ndarray, place: np.ndarray, beats: np.ndarray) -> pa.Table:
+        teams = np.bincount(place, minlength=2 ** ROUNDS)
+        wins, points = best_picks(place, round_chances(place, beats)) if len(ids) and teams.min() >= 1 and teams.max() <= 2 else (np.zeros(len(ids), np.int64),) * 2
+        named = wins > 0
+        return pa.table({"Season": np.full(named.sum(), season, np.int32), "TeamID": ids[named].astype(np.int32),
+                         "wins": wins[named].astype(np.int32), "expected_points": points[named].astype(np.float64)})
+
+    return _play_brackets(seeds, predictions, picks, "Season int, TeamID int, wins int, expected_points double")
 
 
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
@@ -115,3 +163,8 @@ def season_team_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def bracket_odds_job(spark: SparkSession, data_dir: str, predictions: DataFrame | None = None) -> DataFrame:
     """Every seeded team's chances, round by round, from ``predictions`` or from seed lines alone."""
     return bracket_odds(read_seeds(spark, data_dir), predictions)
+
+
+def bracket_picks_job(spark: SparkSession, data_dir: str, predictions: DataFrame | None = None) -> DataFrame:
+    """The filled-in bracket of every season with the most expected points."""
+    return bracket_picks(read_seeds(spark, data_dir), predictions)

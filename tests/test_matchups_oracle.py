@@ -2,7 +2,7 @@
 
 import pytest
 
-from scoutkit.plans import baselines, games, matchups, matchups_sql
+from scoutkit.plans import baselines, games, matchups, matchups_sql, pregame
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -20,6 +20,7 @@ CASES = [
     ("game_seeds", matchups.game_seeds_job, matchups_sql.GAME_SEEDS),
     ("parse_matchup_requests", matchups.parse_matchup_requests_job, matchups_sql.PARSE_MATCHUP_REQUESTS),
     ("training_pairs", matchups.training_pairs_job, matchups_sql.TRAINING_PAIRS),
+    ("pregame_pairs", pregame.pregame_pairs_job, matchups_sql.PREGAME_PAIRS),
     ("matchup_features", matchups.matchup_features_job, matchups_sql.MATCHUP_FEATURES),
     ("classifier_rows", matchups.classifier_rows_job, matchups_sql.CLASSIFIER_ROWS),
 ]

@@ -117,3 +117,40 @@ def test_odds_of_all_seasons_add_up(spark, sf001):
     odds = tournaments.bracket_odds_job(spark, sf001)
     sums = odds.groupBy("Season", "round").agg(F.sum("probability").alias("p")).collect()
     assert all(r["p"] == pytest.approx(2 ** (6 - r["round"])) for r in sums) and len({r["Season"] for r in sums}) == 41
+
+
+def test_picks_are_the_best_of_all_brackets():
+    """Against every way to fill in a bracket of eight places, one of them with a play-in game."""
+    draw = np.random.default_rng(4)
+    place = np.array([0, 1, 2, 3, 4, 5, 6, 7, 7])
+    for _ in range(5):
+        chances = draw.random((9, 3))
+        games = [[(t,) for t in range(9) if place[t] == p] for p in range(8)]  # ways to fill in a half; the first team won it
+        for _ in range(3):
+            games = [[(w[0], *named) for one in a for other in b for w, named in ((one, (one, other)), (other, (one, other)))]
+                     for a, b in zip(games[::2], games[1::2])]
+        total = lambda bracket: sum(chances[w[0], depth] * 2 ** depth for w, depth in walk(bracket, 2))
+        def walk(node, depth):
+            if depth >= 0:
+                yield node, depth
+                for half in node[1:]:
+                    yield from walk(half, depth - 1)
+        best = max(total(b) for b in games[0])
+        wins, points = tournaments.best_picks(place, chances)
+        assert points.sum() == pytest.approx(best) and wins.sum() == 7 and wins.max() == 3
+
+
+def test_picks_of_all_seasons(spark, sf001):
+    found = tournaments.bracket_picks_job(spark, sf001).toPandas()
+    odds = tournaments.bracket_odds_job(spark, sf001).toPandas().set_index(["Season", "TeamID", "round"])["probability"]
+    assert found["Season"].nunique() == 41
+    for _, season in found.groupby("Season"):
+        assert len(season) == 32 and season["wins"].sum() == 63 and (season["wins"] == 6).sum() == 1
+    for row in found.itertuples():
+        assert row.expected_points == pytest.approx(sum(odds[row.Season, row.TeamID, r] * 2 ** (r - 1) for r in range(1, row.wins + 1)))
+
+
+def test_a_bracket_with_an_empty_place_has_no_picks(spark):
+    seeds = [(2020, f"{region}{line:02d}", 100 * line + i) for i, region in enumerate("WXYZ") for line in range(1, 17)]
+    table = spark.createDataFrame([*seeds, *[(2021, s, t) for _, s, t in seeds[1:]]], "Season int, Seed string, TeamID int")
+    assert {r["Season"] for r in tournaments.bracket_picks(table).collect()} == {2020}
