@@ -96,13 +96,15 @@ def lists(values: np.ndarray | pa.Array, sizes: np.ndarray, kind: pa.DataType |
 
 
 class WordMemory:
-    """Encodes texts word by word, for tokenizers that drop white space; each distinct word once.
+    """Encodes texts word by word, for tokenizers that drop white space; each distinct word as rarely as memory allows.
 
-    Subclasses say how words are encoded. A word here is what lies between blanks and line feeds.
+    Subclasses say how words are encoded. A word here is what lies between blanks and line feeds. When half of
+    ``REMEMBERED_WORDS`` are known they become the older half; those that occur again move on, so frequent words stay.
     """
 
     def __init__(self):
         self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word, as little-endian 32-bit integers."""
@@ -112,11 +114,13 @@ class WordMemory:
         """The ids of each text, as little-endian 32-bit integers."""
         words = [t.replace("\n", " ").split(" ") for t in texts]
         new = set(chain.from_iterable(words)).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known = {"": b""}
+        if len(self.known) + len(new) > REMEMBERED_WORDS // 2:
+            self.older, self.known = self.known, {"": b""}
             new = set(chain.from_iterable(words)) - {""}
-        if new:
-            new = list(new)
+        again = new.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        if len(again) < len(new):
+            new = list(new - again)
             self.known.update(zip(new, self.encode_words(new)))
         get = self.known.__getitem__
         return [b"".join(map(get, ws)) for ws in words]

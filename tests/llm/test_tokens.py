@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from scoutkit.llm import bpe, rans
+from scoutkit.llm import batches, bpe, rans
 from tests.llm.rows import SCHEMA, odd_documents
 
 
@@ -66,3 +66,20 @@ def test_token_file_holds_all_documents_in_order(spark, path, library, tmp_path)
 def test_an_empty_table_makes_an_empty_token_file(spark, path, tmp_path):
     rans.write_token_file(spark, spark.createDataFrame([], SCHEMA), path, str(tmp_path / "file"))
     assert rans.read_token_file(spark, str(tmp_path / "file")).count() == 0
+
+
+def test_frequent_words_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(batches, "REMEMBERED_WORDS", 20)
+
+    class Lengths(batches.WordMemory):
+        asked = []
+
+        def encode_words(self, words):
+            self.asked += words
+            return [bytes([len(w)]) for w in words]
+
+    memory = Lengths()
+    for i in range(50):
+        assert memory.encode([f"often {'x' * i}\nand", "", "and often"]) == [bytes([5, *[i] * (i > 0), 3]), b"", bytes([3, 5])]
+    assert sorted(memory.asked) == sorted(["often", "and", *["x" * i for i in range(1, 50)]])
+    assert len(memory.known) + len(memory.older) <= 20
