@@ -8,6 +8,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Separators of words as bytes: blank, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -18,6 +19,8 @@ _SALT = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
 
 #: Distinct words that a worker remembers the token ids of; it starts anew beyond that.
 REMEMBERED_WORDS = 400_000
+#: Rows of several MB in one file. Parquet holds a hundred rows before it first looks at their size, and reads as many at once.
+BLOCKS_PER_FILE = 4
 
 
 def slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, pa.Array]]:
@@ -35,6 +38,11 @@ def slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, pa.
         at = to
 
 
+def write_blocks(blocks: DataFrame, path: str) -> None:
+    """Store rows that each hold a run of texts, so that a task's memory doesn't grow with the rows it writes or reads."""
+    blocks.write.option("maxRecordsPerFile", BLOCKS_PER_FILE).parquet(path)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit integers."""
     x = x ^ (x >> np.uint64(31))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from scoutkit.llm.batches import NOT_ALPHANUMERIC, Words, lists, slices
+from scoutkit.llm.batches import NOT_ALPHANUMERIC, Words, lists, slices, write_blocks
 from scoutkit.session import fresh_dir, ship_package
 
 #: Most characters of benchmark texts in one search, as they are broadcast; more are searched in parts.
@@ -153,7 +153,7 @@ def match_benchmark(spark: SparkSession, documents: DataFrame, benchmark: DataFr
     if slop >= GAP:
         raise ValueError(f"slop must be below {GAP}")
     path = fresh_dir(spark, "phrase-index")
-    build_index(documents, key, text).write.parquet(path)
+    write_blocks(build_index(documents, key, text), path)
     kind, item_kind = documents.schema[key].dataType.simpleString(), benchmark.schema[item_key].dataType
     index, parts = spark.read.parquet(path), benchmark_parts(benchmark.select(F.col(item_key), F.col(text)).toLocalIterator())
     items, more = next(parts, []), next(parts, None)

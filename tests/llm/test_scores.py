@@ -36,6 +36,17 @@ def test_a_large_benchmark_is_searched_in_parts(spark, monkeypatch):
     assert rows() == whole
 
 
+@pytest.mark.parametrize("module, job", [
+    (phrase_index, lambda docs: phrase_index.match_benchmark(docs.sparkSession, docs, docs.limit(0), item_key="doc_id"))])
+def test_no_file_holds_many_blocks_of_texts(spark, tmp_path, monkeypatch, module, job):
+    folders = []
+    monkeypatch.setattr(module, "fresh_dir", lambda _, name: folders.append(f"{tmp_path}/{name}") or folders[-1])
+    docs = spark.range(0, 6, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.concat(F.lit("word"), "id", F.lit(" ")), 1_500_000).alias("text"))
+    job(docs)
+    rows = [r["count"] for r in spark.read.parquet(folders[0]).groupBy(F.input_file_name()).count().collect()]
+    assert sum(rows) == 6 and max(rows) <= 4
+
+
 def test_slop_allows_a_word_between(spark):
     docs = spark.createDataFrame([(1, "we saw red and blue birds"), (2, "red birds")], "doc_id int, text string")
     items = spark.createDataFrame([("q", "red blue birds")], "item_id string, text string")
