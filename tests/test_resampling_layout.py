@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scoutkit.functions.labels import matchup_parts, normalise_label, normalise_venue
 from scoutkit.operators import resampling
+from scoutkit.operators.aggregate import column_cardinality
 
 
 @pytest.fixture
@@ -29,6 +30,14 @@ def test_places_depend_on_seed_and_keys_alone(spark, partitions, place):
     assert found[0] == found[1]
 
 
+def test_columns_are_counted_one_by_one(spark, capsys):
+    rows = spark.createDataFrame([(1, 0.0, "a"), (2, -0.0, None), (None, float("nan"), None), (None, None, "a")], "id int, `x.y` double, name string")
+    found = column_cardinality(rows)
+    assert {r["column_name"]: r["distinct_values"] for r in found.collect()} == {"id": 3, "x.y": 3, "name": 2}
+    found.explain()
+    assert "Expand" not in capsys.readouterr().out  # no row is copied for every column
+
+
 def test_all_white_space_is_trimmed(spark):
     row = spark.createDataFrame([("\t2025_1104 _\r\n1212", "\tVinyl\n", "\n neutral")], "id string, label string, venue string")
     parts = matchup_parts(F.col("id"))
