@@ -30,6 +30,20 @@ def test_places_depend_on_seed_and_keys_alone(spark, partitions, place):
     assert found[0] == found[1]
 
 
+def test_draws_are_made_for_few_rows_at_a_time(spark, monkeypatch):
+    drawn = resampling.draw_counts
+
+    def few(seed, reps, keys, lam):
+        if len(reps) * len(keys[0]) > 2_000_000:
+            raise MemoryError("too many draws at once")
+        return drawn(seed, reps, keys, lam)
+
+    monkeypatch.setattr(resampling, "draw_counts", few)
+    rows = spark.range(0, 5000, 1, 1).select(F.col("id").alias("game_id"), F.lit(1).alias("side"))
+    found = resampling.bootstrap_weights(rows, 3, 1000).agg(F.count("*"), F.count_distinct("rep", "game_id"), F.avg("weight")).first()
+    assert found[:2] == (5_000_000, 5_000_000) and abs(found[2] - 1) < 0.01
+
+
 def test_columns_are_counted_one_by_one(spark, capsys):
     rows = spark.createDataFrame([(1, 0.0, "a"), (2, -0.0, None), (None, float("nan"), None), (None, None, "a")], "id int, `x.y` double, name string")
     found = column_cardinality(rows)
