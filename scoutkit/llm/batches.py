@@ -38,9 +38,9 @@ def slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, pa.
         at = to
 
 
-def write_blocks(blocks: DataFrame, path: str) -> None:
+def write_blocks(blocks: DataFrame, path: str, per_file: int = BLOCKS_PER_FILE) -> None:
     """Store rows that each hold a run of texts, so that a task's memory doesn't grow with the rows it writes or reads."""
-    blocks.write.option("maxRecordsPerFile", BLOCKS_PER_FILE).parquet(path)
+    blocks.write.option("maxRecordsPerFile", per_file).parquet(path)
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoutkit.llm.batches import WHITE_SPACE, Words, lists, slices
+from scoutkit.llm.batches import WHITE_SPACE, Words, lists, slices, write_blocks
 from scoutkit.session import fresh_dir, ship_package
 
 ORDERS = (1, 2, 3, 5)
@@ -234,10 +234,9 @@ def score_texts(documents: DataFrame, training: Column, key: str = "doc_id", tex
     for i, value in enumerate(common):
         number = F.when(F.col(group) == value, i).otherwise(number)
     path = fresh_dir(spark, "word-blocks")
-    (documents.select(F.col(key), F.coalesce(training, F.lit(False)).alias("learn"), number.alias("group"), F.col(text).alias("text")).mapInArrow(
+    write_blocks(documents.select(F.col(key), F.coalesce(training, F.lit(False)).alias("learn"), number.alias("group"), F.col(text).alias("text")).mapInArrow(
         make_blocks, f"block bigint, keys array<{kind}>, learn array<boolean>, sizes array<int>, codes binary, "
-                     "words array<string>, counts array<array<int>>, texts array<bigint>")
-     .write.parquet(path))
+                     "words array<string>, counts array<array<int>>, texts array<bigint>"), path, per_file=1)
     blocks = spark.read.parquet(path)
 
     groups = range(GROUPS)
@@ -256,27 +255,25 @@ def score_texts(documents: DataFrame, training: Column, key: str = "doc_id", tex
     def spell(words: pa.Array) -> pa.Array:
         return pa.array(speller.value.log2(words).astype(np.float32))
 
-    known = vocabulary.select("word", F.array(*[f"n{g}" for g in groups]).alias("n"), spell("word").alias("spelled"))
-    found = (own.select("block", "code", F.col("words").alias("word")).join(known, "word")
-             .groupBy("block").agg(F.collect_list(F.struct("code", "n", "spelled")).alias("found")))
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end_spelled = speller.value.log2(pa.array([""]))
-        for batch in batches:
-            for i in range(batch.num_rows):
-                keys, learn, sizes, codes, found = (batch.column(c)[i] for c in range(5))
-                keys, learn, sizes, found = keys.values, learn.values, sizes.values.to_numpy(), found.values
-                codes = unpack_codes(codes.as_py(), int(sizes.sum()))
-                counts, spelled = np.zeros((len(found) + 1, GROUPS + 1)), np.zeros(len(found) + 1)
-                at = found.field("code").to_numpy()
-                counts[at, :-1], spelled[at] = found.field("n").flatten().to_numpy().reshape(-1, GROUPS), found.field("spelled").to_numpy()
-                counts[-1, :-1], spelled[-1] = ends, end_spelled[0]
-                counts[:, -1] = counts.sum(1)
-                codes = np.insert(codes, np.cumsum(sizes), len(found))
-                out = score_block(codes, sizes.astype(np.int64) + 1, counts, spelled, total, distinct)
-                yield pa.RecordBatch.from_arrays([keys, learn, *map(pa.array, out.values())], ["key", "learned", *out])
-
-    scored = (blocks.select("block", "keys", "learn", "sizes", "codes").join(found, "block", "left")
-              .select("keys", "learn", "sizes", "codes", F.coalesce("found", F.array().cast("array<struct<code: int, n: array<bigint>, spelled: float>>")))
-              .mapInArrow(apply, f"key {kind}, learned boolean, n_tokens bigint, n_known bigint, base_score double, score double"))
+    known = vocabulary.select("word", *[f"n{g}" for g in groups], spell("word").alias("spelled"))
+    found = own.select(F.col("block").alias("of"), "code", F.col("words").alias("word")).join(known, "word").drop("word")
+
+    def apply(block: pa.Table, found: pa.Table) -> pa.Table:
+        keys, learn, sizes, codes = (block[name][0] for name in ("keys", "learn", "sizes", "codes"))
+        sizes = sizes.values.to_numpy()
+        codes = unpack_codes(codes.as_py(), int(sizes.sum()))
+        counts, spelled = np.zeros((len(found) + 1, GROUPS + 1)), np.zeros(len(found) + 1)
+        at = found["code"].to_numpy()
+        for g in groups:
+            counts[at, g] = found[f"n{g}"].to_numpy()
+        spelled[at] = found["spelled"].to_numpy()
+        counts[-1, :-1], spelled[-1] = ends, speller.value.log2(pa.array([""]))[0]
+        counts[:, -1] = counts.sum(1)
+        codes = np.insert(codes, np.cumsum(sizes), len(found))
+        out = score_block(codes, sizes.astype(np.int64) + 1, counts, spelled, total, distinct)
+        return pa.table([keys.values, learn.values, *map(pa.array, out.values())], ["key", "learned", *out])
+
+    # a block's words meet in sorted order, which Spark spills, not in lists that a task holds for all its blocks
+    scored = blocks.select("block", "keys", "learn", "sizes", "codes").groupBy("block").cogroup(found.groupBy("of")).applyInArrow(
+        apply, f"key {kind}, learned boolean, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.withColumnRenamed("key", key).withColumn("train_tokens", F.lit(int(total[-1])).cast("long"))

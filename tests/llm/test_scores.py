@@ -37,7 +37,8 @@ def test_a_large_benchmark_is_searched_in_parts(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("module, job", [
-    (phrase_index, lambda docs: phrase_index.match_benchmark(docs.sparkSession, docs, docs.limit(0), item_key="doc_id"))])
+    (phrase_index, lambda docs: phrase_index.match_benchmark(docs.sparkSession, docs, docs.limit(0), item_key="doc_id")),
+    (mixing, lambda docs: mixing.score_texts(docs, F.lit(True)))])
 def test_no_file_holds_many_blocks_of_texts(spark, tmp_path, monkeypatch, module, job):
     folders = []
     monkeypatch.setattr(module, "fresh_dir", lambda _, name: folders.append(f"{tmp_path}/{name}") or folders[-1])
