@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from scoutkit.llm import mixing, phrase_index, quality
+from scoutkit.llm import contexts, mixing, phrase_index, quality
 from tests.llm.rows import SCHEMA, odd_documents, prose
 
 
@@ -89,6 +89,30 @@ def test_text_probabilities_count_words_and_learn(spark):
     assert mixing.score_texts(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
 
 
+def test_text_probabilities_follow_the_order_of_words(spark):
+    """Made-up texts that go round in one order of words: the same words in another order are less likely."""
+    ring = prose(9, 12).split(" ")
+    texts = [" ".join((ring * 9)[i % 12: i % 12 + 60]) for i in range(60)]
+    texts += [" ".join((ring * 9)[:72]), " ".join((ring * 9)[:72][::-1])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r["doc_id"]: r for r in mixing.score_texts(docs, F.col("doc_id") < 60).collect()}
+    assert abs(found[60]["base_score"] - found[61]["base_score"]) < 1e-6
+    assert found[60]["score"] > 0.6 * found[61]["score"]
+
+
+def test_word_bits_are_a_distribution():
+    draw = np.random.default_rng(0)
+    texts = contexts.Sequence(draw.integers(0, 1 << 32, 300, np.uint32), np.array([100, 0, 200]))
+    counter = contexts.Counter()
+    counter.add(texts, np.array([0, 1, 3]))
+    mixer = contexts.Mixer(counter.common.reshape(contexts.GROUPS, -1, 2), np.stack([contexts.pack_counts(c) for c in counter.counts]))
+    assert mixer.known().sum() == 300
+    marks = np.arange(1 << contexts.BITS, dtype=np.uint32) << np.uint32(32 - contexts.BITS)
+    names = np.stack([np.full(len(marks), texts.contexts[0][0]), marks], axis=1).ravel()
+    found = mixer.read(contexts.Sequence(names, np.full(len(marks), 2)))[0]
+    assert np.isclose(np.exp(found[1::2]).sum(), 1, atol=1e-3)
+
+
 def test_spelling_is_a_distribution():
     counts = np.random.default_rng(0).integers(0, 3, (len(mixing.ORDERS), mixing.SLOTS, 2))
     speller = mixing.Speller(counts)
