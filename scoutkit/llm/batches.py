@@ -113,6 +113,7 @@ class WordMemory:
     def __init__(self):
         self.known: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
+        self.batch: tuple[pa.Array, pa.Array] | None = None  # the last texts and their ids
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word, as little-endian 32-bit integers."""

@@ -320,6 +320,19 @@ def encoder(definition) -> Encoder:
     return _ENCODERS[definition.value]
 
 
+_NAMES: dict[str, pa.Array] = {}
+
+
+def token_names(definition) -> pa.Array:
+    """The token of each id in a broadcast tokenizer file."""
+    if definition.value not in _NAMES:
+        spec = json.loads(definition.value)
+        names = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        _NAMES.clear()
+        _NAMES[definition.value] = pa.array([names.get(i) for i in range(1 + max(names))], pa.string())
+    return _NAMES[definition.value]
+
+
 def broadcast_file(spark: SparkSession, path: str):
     """A tokenizer's definition file, for all executors; a few MB whatever the corpus."""
     ship_package(spark)
@@ -327,15 +340,23 @@ def broadcast_file(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(f.read())
 
 
+def encode_batch(own: WordMemory, texts: pa.Array) -> pa.Array:
+    """The ids of each text. Spark asks for a batch's ids again where it decodes them, so the last ones are kept."""
+    if own.batch is None or not own.batch[0].equals(texts):
+        own.batch = None
+        own.batch = texts, pa.concat_arrays([
+            lists(np.frombuffer(b"".join(rows), "<u4").astype(np.int32), np.array([len(r) // 4 for r in rows]), pa.int32())
+            for _, some in slices(texts) for rows in [own.encode(some.to_pylist())]
+        ] or [pa.array([], pa.list_(pa.int32()))])
+    return own.batch[1]
+
+
 def token_ids(definition, text: Column) -> Column:
     """The ids of a text column as ``array<int>``; ``definition`` comes from ``broadcast_file``."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([
-            lists(np.frombuffer(b"".join(rows), "<u4").astype(np.int32), np.array([len(r) // 4 for r in rows]), pa.int32())
-            for _, some in slices(texts) for rows in [encoder(definition).encode(some.to_pylist())]
-        ] or [pa.array([], pa.list_(pa.int32()))])
+        return encode_batch(encoder(definition), texts)
 
     return encode(text)
 
@@ -345,14 +366,11 @@ def token_text(definition, ids: Column) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        own = encoder(definition)
-        if not hasattr(own, "names"):
-            own.names = pa.array([own.library.id_to_token(i) for i in range(own.size)], pa.string())
-        out, step = [], 100
+        tokens, out, step = token_names(definition), [], 100
         for at in range(0, len(rows), step):
             some = pc.fill_null(rows.slice(at, step), pa.scalar([], rows.type))
             sizes = pc.list_value_length(some).to_numpy(zero_copy_only=False).astype(np.int64)
-            names = own.names.take(some.flatten())
+            names = tokens.take(some.flatten())
             ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
             out.append(pc.binary_join(pa.ListArray.from_arrays(ends, names), " "))
         return pa.concat_arrays(out or [pa.array([], pa.string())])

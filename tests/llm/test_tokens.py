@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -63,6 +64,20 @@ def test_token_file_holds_all_documents_in_order(spark, path, library, tmp_path)
         start += len(ids)
 
 
+def test_a_batch_is_encoded_once_for_ids_and_decoding():
+    class Lengths(batches.WordMemory):
+        asked = []
+
+        def encode(self, texts):
+            self.asked += texts
+            return [len(t).to_bytes(4, "little") for t in texts]
+
+    own = Lengths()
+    for texts in (["one", None], ["one", None], ["one", ""], ["three"], []):
+        assert bpe.encode_batch(own, pa.array(texts, pa.string())).to_pylist() == [[len(t or "")] for t in texts]
+    assert own.asked == ["one", "", "one", "", "three"]
+
+
 def test_an_empty_table_makes_an_empty_token_file(spark, path, tmp_path):
     rans.write_token_file(spark, spark.createDataFrame([], SCHEMA), path, str(tmp_path / "file"))
     assert rans.read_token_file(spark, str(tmp_path / "file")).count() == 0
