@@ -1,5 +1,7 @@
 """Forests grown together: splits against brute force, held-out accuracy, and surfaces matched by series."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +33,20 @@ def test_best_splits_equal_brute_force():
         assert codes[above[k], place[k]] == min(c for c in codes[mine, place[k]] if c > codes[below[k], place[k]])
 
 
+def test_work_on_a_row_does_not_grow_with_the_number_of_classes():
+    draw = np.random.default_rng(7)
+    rows, classes = 20_000, 200
+    node, codes, y = np.sort(draw.integers(0, 40, rows)), draw.integers(0, 5000, (rows, 2)), draw.integers(0, classes, rows)
+    counts = np.zeros((40, classes))
+    np.add.at(counts, (node, y), 1)
+    tracemalloc.start()
+    place = forest.best_splits(node, codes, y, np.ones(rows), counts, np.tile(np.arange(2), (40, 1)))[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (place >= 0).all()
+    assert peak < rows * classes * 8  # one number per row and class
+
+
 def test_forest_learns_what_a_majority_vote_cannot(spark):
     draw = np.random.default_rng(2)
     y = draw.integers(0, 3, 240)
