@@ -51,6 +51,17 @@ def test_boosted_replicates_equal_plain_trees():
         np.testing.assert_allclose(found[drawn, replicate], plain_boosting(below, y, weight[:, replicate], 4, 3, 0.3)[drawn], atol=1e-4)
 
 
+def test_a_model_over_spread_rows_equals_a_plain_tree(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "PARTITION_ROWS", (100, 1_000_000))
+    draw = np.random.default_rng(5)
+    x = draw.integers(0, 8, (400, 3)).astype(float)
+    y = x[:, 0] * x[:, 1] + draw.normal(size=400)
+    rows = spark.createDataFrame([(i, float(t), *map(float, r)) for i, (t, r) in enumerate(zip(y, x))], "id int, y double, a double, b double, c double")
+    found = boosting.boosted_fit(rows, ["a", "b", "c"], "y", ["id"], trees=1, depth=3).toPandas().set_index("id")["prediction"].sort_index()
+    plain = plain_boosting(boosting.cut_table(x, np.arange(400)), y, np.ones(400), 1, 3, 1.0)
+    np.testing.assert_allclose(found, plain, atol=1e-9)
+
+
 @pytest.fixture(scope="module")
 def backtest(spark, sf001):
     found = ensembles.model_type_backtest_job(spark, sf001, YEARS, replicates=30, trees=60, rate=0.1).collect()
