@@ -47,6 +47,28 @@ def test_work_on_a_row_does_not_grow_with_the_number_of_classes():
     assert peak < rows * classes * 8  # one number per row and class
 
 
+@pytest.mark.parametrize("most", [8, 1 << 40, 1 << 61])
+def test_whole_numbers_are_put_in_stable_order(most):
+    key = np.random.default_rng(8).integers(0, 9, 500) * (most // 8)
+    assert forest.ascending(key, most).tolist() == np.argsort(key, kind="stable").tolist()
+
+
+def test_splits_are_searched_for_few_rows_at_a_time(monkeypatch):
+    draw = np.random.default_rng(9)
+    x, y, asked = draw.normal(size=(300, 6)), draw.integers(0, 3, 300), draw.normal(size=(50, 6))
+    search, seen = forest.best_splits, []
+    monkeypatch.setattr(forest, "best_splits", lambda node, *rest: seen.append(len(node)) or search(node, *rest))
+
+    def votes():
+        seen.clear()
+        return forest.grow_and_vote(x, forest.ranks(x), y, asked, 3, 20, 2, np.random.default_rng(1), 30)
+
+    whole = votes()
+    assert max(seen) > 3000
+    monkeypatch.setattr(forest, "ROWS_AT_ONCE", 500)
+    assert (votes() == whole).all() and max(seen) <= 500
+
+
 def test_forest_learns_what_a_majority_vote_cannot(spark):
     draw = np.random.default_rng(2)
     y = draw.integers(0, 3, 240)
