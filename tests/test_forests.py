@@ -69,6 +69,13 @@ def test_splits_are_searched_for_few_rows_at_a_time(monkeypatch):
     assert (votes() == whole).all() and max(seen) <= 500
 
 
+def test_no_task_grows_many_blocks():
+    """The last tasks of a search hold up the others, so each is a small share of what a slot does."""
+    blocks, slots = 3570, 12
+    assert blocks / forest.tasks_of(blocks, slots) < blocks / slots / 20
+    assert forest.tasks_of(5, slots) == 5
+
+
 def test_forest_learns_what_a_majority_vote_cannot(spark):
     draw = np.random.default_rng(2)
     y = draw.integers(0, 3, 240)
